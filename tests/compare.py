@@ -26,7 +26,7 @@ def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits) + 0.0
+        return float(f"{v:.{digits}g}") + 0.0
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
@@ -42,11 +42,23 @@ def normalise(rows, digits: int = 6) -> list[tuple]:
     return sorted((tuple(_norm(v, digits) for v in r) for r in rows), key=_key)
 
 
-def assert_same(df: DataFrame, data_dir: str, sql: str, digits: int = 6) -> None:
-    cols, expected = duck(data_dir, sql)
-    assert df.columns == cols, (df.columns, cols)
-    got = normalise([tuple(r) for r in df.collect()], digits)
-    want = normalise(expected, digits)
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_rows_close(got_rows, want_rows, digits: int = 9) -> None:
+    got = normalise(got_rows, digits)
+    want = normalise(want_rows, digits)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
-        assert g == w, (g, w)
+        assert _close(g, w), (g, w)
+
+
+def assert_same(df: DataFrame, data_dir: str, sql: str, digits: int = 9) -> None:
+    cols, expected = duck(data_dir, sql)
+    assert df.columns == cols, (df.columns, cols)
+    assert_rows_close([tuple(r) for r in df.collect()], expected, digits)
