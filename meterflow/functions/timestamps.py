@@ -102,10 +102,10 @@ def render_year_first(ts: str | Column) -> Column:
     Built from the fields so that no session time zone is involved.
     """
     t = _col(ts)
-    return F.format_string(
+    return F.when(t.isNotNull(), F.format_string(
         "%04d-%02d-%02d %02d:%02d:%02d",
         F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.second(t),
-    )
+    ))
 
 
 def epoch_roundtrip(text: str | Column) -> Column:
@@ -121,7 +121,8 @@ def epoch_roundtrip(text: str | Column) -> Column:
 def day_first_label(d: str | Column) -> Column:
     """Render a DATE (or the date of a timestamp) as a ``dd/MM/yyyy`` label."""
     day = F.to_date(_col(d))
-    return F.format_string("%02d/%02d/%04d", F.dayofmonth(day), F.month(day), F.year(day))
+    return F.when(day.isNotNull(),
+                  F.format_string("%02d/%02d/%04d", F.dayofmonth(day), F.month(day), F.year(day)))
 
 
 def shift_minutes(ts: str | Column, minutes: str | Column) -> Column:
