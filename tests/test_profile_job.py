@@ -21,3 +21,10 @@ def test_enriched_readings_matches_sql(spark, odd):
 
 def test_profile_size_check(spark, sf001):
     assert_same(J.profile_size_check(spark, sf001), sf001, J.PROFILE_SIZE_CHECK_SQL)
+
+
+def test_job_steps(spark, odd):
+    from meterflow.plans import job_steps as JS
+    assert_same(JS.convert_to_kwh(spark, odd), odd, JS.CONVERT_TO_KWH_SQL)
+    assert_same(JS.relabel_unit(spark, odd), odd, JS.RELABEL_UNIT_SQL)
+    assert_same(JS.hour_of_day(spark, odd), odd, JS.HOUR_OF_DAY_SQL)
