@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.paths import site_id_from_path
-from meterflow.functions.timestamps import parse_reading_time
 from meterflow.functions.units import canonical_kwh
+from meterflow.operators.readings import select_timed
 
 MERGED_COLUMNS = ["nmi_id", "aest_time", "quantity_kwh", "source_file_name", "line_no"]
 
@@ -28,11 +28,9 @@ def file_arrivals(landing: DataFrame) -> DataFrame:
 
 def candidates(readings: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Timed lines with the ordering key ``_rank`` used to pick the current value."""
-    rows = (readings.select(site_id_from_path("source_file_name").alias("nmi_id"),
-                            parse_reading_time("AESTTime").alias("aest_time"),
-                            canonical_kwh("Quantity", "Unit").alias("quantity_kwh"),
-                            "source_file_name", "line_no")
-            .where(F.col("aest_time").isNotNull()))
+    rows = select_timed(readings, site_id_from_path("source_file_name").alias("nmi_id"),
+                        canonical_kwh("Quantity", "Unit").alias("quantity_kwh"),
+                        "source_file_name", "line_no")
     j = rows.join(arrivals, "source_file_name", "left")
     rank = F.struct(F.col("arrival").isNull().alias("late"), F.col("arrival").alias("arrival"),
                     F.col("source_file_name").alias("file"), F.col("line_no").alias("line"))

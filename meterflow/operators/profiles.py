@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.operators.quantiles import exact_median
+from meterflow.operators.readings import where_present
 
 PROFILE_VALUE = "median_energy_consumption_per_hour"
 
@@ -23,6 +24,11 @@ STATE_TIME_ZONES = {
     "WA": "Australia/Perth",
 }
 
+# Decimal places at which the operating-hours rule compares load values.
+# Readings carry a few decimals, so a value that sits exactly on the threshold
+# must not flip with the order in which a mean's doubles were summed.
+COMPARE_DECIMALS = 9
+
 # Reading times are wall-clock AEST: a fixed UTC+10 with no daylight saving.
 AEST_OFFSET_HOURS = 10
 
@@ -36,7 +42,7 @@ def hourly_median(enriched: DataFrame) -> DataFrame:
     group of its own, repeated readings all count, and rows without an hour
     are dropped.  Hours are AEST for every site.
     """
-    timed = enriched.where(F.col("hour").isNotNull())
+    timed = where_present(enriched, "hour")
     prof = exact_median(timed, ["hour", "nmi_id", "State"], "quantity_kwh", PROFILE_VALUE)
     return prof.select("hour", "nmi_id", "State", PROFILE_VALUE)
 
@@ -119,7 +125,9 @@ def operating_window(hourly: DataFrame, keys: Sequence[str], value: str,
     2. If ``peak - base <= min_contrast * |peak|`` the load is ``flat``: load
        alone cannot tell always-open from always-closed, so no hours are given.
     3. Otherwise (``ok``) an hour is active when its value exceeds
-       ``base + level * (peak - base)``; a missing hour is inactive.
+       ``base + level * (peak - base)``; a missing hour is inactive.  Both
+       tests compare at ``COMPARE_DECIMALS`` places, so an exact tie stays a
+       tie whatever the order of summation behind a mean.
     4. The longest run of active hours on the 24-hour circle wins (a run may
        cross midnight); among equally long runs the earliest start wins.
 
@@ -137,9 +145,10 @@ def operating_window(hourly: DataFrame, keys: Sequence[str], value: str,
     vals = F.transform(p, lambda x: x["v"])
     base, peak = F.array_min(vals), F.array_max(vals)
     n = F.size(p)
-    thr = base + F.lit(level) * (peak - base)
+    thr = F.round(base + F.lit(level) * (peak - base), COMPARE_DECIMALS)
     hours = F.sequence(F.lit(0), F.lit(23))
-    active = F.transform(hours, lambda h: F.exists(p, lambda x: (x["h"] == h) & (x["v"] > thr)))
+    active = F.transform(hours, lambda h: F.exists(
+        p, lambda x: (x["h"] == h) & (F.round(x["v"], COMPARE_DECIMALS) > thr)))
 
     def run_length(s: Column) -> Column:
         ahead = F.transform(F.sequence(F.lit(1), F.lit(24)),
@@ -151,7 +160,8 @@ def operating_window(hourly: DataFrame, keys: Sequence[str], value: str,
     best = F.array_max(F.transform(hours, lambda s: F.struct(run_length(s).alias("len"),
                                                               (-s).alias("neg_start"))))
     status = (F.when(n == 0, "no_data")
-              .when(peak - base <= F.lit(min_contrast) * F.abs(peak), "flat")
+              .when(F.round(peak - base, COMPARE_DECIMALS)
+                    <= F.round(F.lit(min_contrast) * F.abs(peak), COMPARE_DECIMALS), "flat")
               .otherwise("ok"))
     ok = F.col("status") == "ok"
     open_h = -F.col("_best.neg_start")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.paths import is_versioned_file, site_id_from_path
 from meterflow.functions.timestamps import parse_day_first, parse_reading_time
 from meterflow.functions.units import canonical_kwh, is_recognised_unit
+from meterflow.operators.readings import select_timed
 from meterflow.operators.sequences import chunked_running, line_block
 
 _WHITE_SPACE = " \t\n\r\f\u000b"
@@ -39,11 +40,8 @@ def file_quality(readings: DataFrame) -> DataFrame:
 
 def duplicate_slot_conflicts(readings: DataFrame) -> DataFrame:
     """Site time slots with two or more reading lines, and whether their values disagree."""
-    rows = (readings.select(site_id_from_path("source_file_name").alias("nmi_id"),
-                            parse_reading_time("AESTTime").alias("aest_time"),
-                            canonical_kwh("Quantity", "Unit").alias("kwh"),
-                            "source_file_name")
-            .where(F.col("aest_time").isNotNull()))
+    rows = select_timed(readings, site_id_from_path("source_file_name").alias("nmi_id"),
+                        canonical_kwh("Quantity", "Unit").alias("kwh"), "source_file_name")
     g = rows.groupBy("nmi_id", "aest_time").agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("source_file_name").alias("files"),
         F.count_distinct("kwh").alias("distinct_values"),
@@ -54,9 +52,7 @@ def duplicate_slot_conflicts(readings: DataFrame) -> DataFrame:
 
 def out_of_order_lines(readings: DataFrame) -> DataFrame:
     """Per file, lines whose time goes back before a time seen on an earlier line."""
-    lines = (readings.select("source_file_name", "line_no",
-                             parse_reading_time("AESTTime").alias("t"))
-             .where(F.col("t").isNotNull()).distinct()
+    lines = (select_timed(readings, "source_file_name", "line_no", name="t").distinct()
              .withColumn("_block", line_block()))
     run = chunked_running(lines, ["source_file_name"], "_block", ["line_no"], "t", "max",
                           "_seen", inclusive=False)
@@ -178,12 +174,11 @@ def late_arriving_files(readings: DataFrame, landing: DataFrame,
 
 def redelivery_diff(readings: DataFrame) -> DataFrame:
     """Readings present in both a re-delivered (versioned) file and an original file."""
-    rows = (readings.select(site_id_from_path("source_file_name").alias("nmi_id"),
-                            parse_reading_time("AESTTime").alias("aest_time"),
-                            canonical_kwh("Quantity", "Unit").alias("kwh"),
-                            "source_file_name", "line_no",
-                            is_versioned_file("source_file_name").alias("v"))
-            .where(F.col("aest_time").isNotNull() & F.col("kwh").isNotNull()))
+    rows = (select_timed(readings, site_id_from_path("source_file_name").alias("nmi_id"),
+                         canonical_kwh("Quantity", "Unit").alias("kwh"),
+                         "source_file_name", "line_no",
+                         is_versioned_file("source_file_name").alias("v"))
+            .where(F.col("kwh").isNotNull()))
     order = F.struct("source_file_name", "line_no")
     g = rows.groupBy("nmi_id", "aest_time").agg(
         F.max_by(F.when(~F.col("v"), F.col("kwh")), F.when(~F.col("v"), order)).alias("original_kwh"),

@@ -60,6 +60,31 @@ def job_readings(readings: DataFrame) -> DataFrame:
             .transform(with_job_units).transform(with_hour))
 
 
+def select_timed(df: DataFrame, *cols, text_col: str = "AESTTime",
+                 name: str = "aest_time") -> DataFrame:
+    """``cols`` plus the strict parse of ``text_col`` as ``name``, for rows whose time parses.
+
+    The parse is generated once per row (a one-element ``explode``) and the
+    NULL test applies to the generator's output.  A plain ``where`` on the
+    parsed alias would be pushed below the projection with the whole parse
+    copied into it, so every row would be parsed twice.
+    """
+    return (df.select(*cols, F.explode(F.array(parse_reading_time(text_col))).alias(name))
+              .where(F.col(name).isNotNull()))
+
+
+def where_present(df: DataFrame, name: str) -> DataFrame:
+    """Rows whose column ``name`` is not NULL, with ``name`` computed once per row.
+
+    Same device as :func:`select_timed`, for a column derived from a parsed
+    time further down the plan (a join or projection in between).
+    """
+    kept = f"_{name}_present"
+    return (df.select("*", F.explode(F.array(F.col(name))).alias(kept))
+              .where(F.col(kept).isNotNull())
+              .drop(name).withColumnRenamed(kept, name).select(*df.columns))
+
+
 def timed_readings(readings: DataFrame, canonical: bool = False) -> DataFrame:
     """Rows with a parsed time only: ``nmi_id``, ``aest_time``, ``quantity_kwh`` plus lineage.
 
@@ -67,12 +92,10 @@ def timed_readings(readings: DataFrame, canonical: bool = False) -> DataFrame:
     """
     qty = (canonical_kwh("Quantity", "Unit") if canonical
            else job_quantity_kwh("Quantity", "Unit"))
-    return (readings
-            .select("source_file_name", "line_no",
-                    site_id_from_path("source_file_name").alias("nmi_id"),
-                    parse_reading_time("AESTTime").alias("aest_time"),
-                    qty.alias("quantity_kwh"))
-            .where(F.col("aest_time").isNotNull()))
+    timed = select_timed(readings, "source_file_name", "line_no",
+                         site_id_from_path("source_file_name").alias("nmi_id"),
+                         qty.alias("quantity_kwh"))
+    return timed.select("source_file_name", "line_no", "nmi_id", "aest_time", "quantity_kwh")
 
 
 def clean_readings(readings: DataFrame) -> DataFrame:
@@ -81,20 +104,20 @@ def clean_readings(readings: DataFrame) -> DataFrame:
     Lines with no parseable time or no canonical kWh value are dropped.  Among
     the lines of one (site, time) the one with the greatest file name, then
     line number, wins (a re-delivered ``.v2`` file sorts after its original).
-    The choice is one hash aggregation on (site, time): repeated lines
-    collapse map-side, and a site with many copies per slot is spread over
-    all its slots rather than landing in one task.
+    The choice is one aggregation on (site, time): repeated lines collapse
+    map-side, and a site with many copies per slot is spread over all its
+    slots rather than landing in one task.  The kWh test sits inside the
+    aggregate, so the unit rule is evaluated once per line.
 
     Columns: ``nmi_id, aest_time, kwh, source_file_name, line_no``.
     """
-    rows = (readings
-            .select(site_id_from_path("source_file_name").alias("nmi_id"),
-                    parse_reading_time("AESTTime").alias("aest_time"),
-                    canonical_kwh("Quantity", "Unit").alias("kwh"),
-                    "source_file_name", "line_no")
-            .where(F.col("aest_time").isNotNull() & F.col("kwh").isNotNull()))
-    best = F.max(F.struct("source_file_name", "line_no", "kwh")).alias("w")
+    rows = select_timed(readings, site_id_from_path("source_file_name").alias("nmi_id"),
+                        canonical_kwh("Quantity", "Unit").alias("kwh"),
+                        "source_file_name", "line_no")
+    valid = F.col("kwh").isNotNull()
+    best = F.max(F.when(valid, F.struct("source_file_name", "line_no", "kwh"))).alias("w")
     return (rows.groupBy("nmi_id", "aest_time").agg(best)
+            .where(F.col("w").isNotNull())
             .select("nmi_id", "aest_time", F.col("w.kwh").alias("kwh"),
                     F.col("w.source_file_name").alias("source_file_name"),
                     F.col("w.line_no").alias("line_no")))

@@ -69,15 +69,15 @@ WITH p AS ({source})
 , g AS (SELECT {k}, min({value}) AS base, max({value}) AS peak, count({value}) AS n
         FROM p GROUP BY {k})
 , act AS (SELECT a.*, a.{hour} AS h FROM p a JOIN g b ON {on}
-          WHERE b.n > 0 AND NOT (b.peak - b.base <= 0.2 * abs(b.peak))
-            AND a.{value} > b.base + 0.5 * (b.peak - b.base))
+          WHERE b.n > 0 AND NOT (round(b.peak - b.base, 9) <= round(0.2 * abs(b.peak), 9))
+            AND round(a.{value}, 9) > round(b.base + 0.5 * (b.peak - b.base), 9))
 , dbl AS (SELECT {k}, h FROM act UNION ALL SELECT {k}, h + 24 FROM act)
 , isl AS (SELECT {k}, h, h - row_number() OVER (PARTITION BY {k} ORDER BY h) AS grp FROM dbl)
 , runs AS (SELECT {k}, min(h) AS s, count(*) AS len FROM isl GROUP BY {k}, grp)
 , best AS (SELECT {k}, arg_max(s, (len, -s)) AS s, max(len) AS len FROM runs WHERE s < 24
            GROUP BY {k})
 SELECT {", ".join("a." + c for c in keys)},
-       CASE WHEN a.n = 0 THEN 'no_data' WHEN a.peak - a.base <= 0.2 * abs(a.peak) THEN 'flat'
+       CASE WHEN a.n = 0 THEN 'no_data' WHEN round(a.peak - a.base, 9) <= round(0.2 * abs(a.peak), 9) THEN 'flat'
             ELSE 'ok' END AS status,
        CAST(b.s AS INTEGER) AS open_hour, CAST((b.s + b.len) % 24 AS INTEGER) AS close_hour,
        CAST(b.len AS INTEGER) AS hours_open, CAST(a.n AS INTEGER) AS hours_observed

@@ -88,7 +88,7 @@ def hourly_profile_stream(spark: SparkSession, landing_dir: str, registry: DataF
     """
     stream = reading_stream(spark, landing_dir, max_files_per_trigger)
     enriched = R.enrich_with_sites(R.job_readings(stream), registry)
-    timed = enriched.where(F.col("hour").isNotNull())
+    timed = R.where_present(enriched, "hour")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         counts = (batch.groupBy("hour", "nmi_id", "State", "quantity_kwh")
@@ -164,12 +164,10 @@ def daily_energy_watermark_stream(spark: SparkSession, landing_dir: str, output_
     final when emitted.
     """
     stream = reading_stream(spark, landing_dir, max_files_per_trigger)
-    rows = (stream.select(site_id_from_path("source_file_name").alias("nmi_id"),
-                          F.timestamp_seconds(epoch_seconds(parse_reading_time("AESTTime")))
-                          .alias("event_time"),
-                          parse_reading_time("AESTTime").alias("aest_time"),
-                          canonical_kwh("Quantity", "Unit").alias("kwh"))
-            .where(F.col("aest_time").isNotNull() & F.col("kwh").isNotNull()))
+    rows = (R.select_timed(stream, site_id_from_path("source_file_name").alias("nmi_id"),
+                           canonical_kwh("Quantity", "Unit").alias("kwh"))
+            .where(F.col("kwh").isNotNull())
+            .withColumn("event_time", F.timestamp_seconds(epoch_seconds("aest_time"))))
     deduped = (rows.withWatermark("event_time", delay)
                .dropDuplicatesWithinWatermark(["nmi_id", "aest_time"]))
     daily = (deduped.groupBy("nmi_id", F.window("event_time", "1 day").alias("w"),
