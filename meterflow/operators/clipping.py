@@ -1,49 +1,109 @@
-"""Iterative three-sigma clipping per group.
+"""Iterative three-sigma clipping per group, as distributed rounds.
 
-The number of rounds depends on each group's data, so the loop runs inside
-``applyInPandas`` on one (site, hour) group at a time.  Groups are clean
-readings of one site and hour of day, at most one value per metering slot,
-so each group holds a bounded number of values (under 4,400 a year for a
-5-minute meter).
+Per group the clip starts with every value; each round computes the mean and
+the population standard deviation ``s`` of the kept values and removes every
+kept value with ``|x - mean| > sigmas * s``; a group stops at the first round
+that removes nothing.  Because each round keeps the values inside
+``[mean - sigmas*s, mean + sigmas*s]`` of those already kept, the kept set of
+a group is always an interval ``[lo, hi]`` of its values.  So the state of a
+group is a handful of numbers, and no group is ever gathered in one task:
+
+* the values are first counted per (group, value), which collapses repeated
+  values map-side and is shuffled on the value too, so a hot group spreads
+  over many tasks;
+* each round is two aggregations of those counts joined to the per-group
+  state (one row per group): the two-pass variance around the round's mean,
+  then the removed count, the new interval and the next round's mean;
+* the counts and each round's state are written once as Parquet tables in
+  a fresh folder under the shared job folder and read back, which cuts the
+  lineage without computing anything twice; one number (the groups still
+  clipping) tells the driver whether another round is needed.  Rounds stop
+  only when every group has converged; there is no round limit.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SIGMA_CLIP_SCHEMA = ("nmi_id string, hour int, rounds int, kept bigint, removed bigint, "
-                     "mean_kwh double, std_kwh double")
+from meterflow.sources import storage
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and read it back (a lineage cut)."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
-def _clip_group(pdf: pd.DataFrame, sigmas: float) -> pd.DataFrame:
-    x = pdf["kwh"].to_numpy(dtype="float64")
-    keep = np.ones(len(x), dtype=bool)
-    rounds = 0
+def sigma_clip(df: DataFrame, keys: Sequence[str], value: str,
+               sigmas: float = 3.0) -> DataFrame:
+    """Iterative sigma clipping of ``value`` per group of ``keys``.
+
+    Returns ``keys`` plus ``rounds`` (rounds run, the last one removing
+    nothing), ``kept``, ``removed``, ``mean`` and ``std`` (population) of the
+    kept values at the end.  NULL values are ignored.
+    """
+    keys = list(keys)
+    run = storage.new_run_dir(df.sparkSession, "sigma_clip")
+    counts = _written(df.where(F.col(value).isNotNull())
+                        .groupBy(*keys, F.col(value).alias("v"))
+                        .agg(F.count(F.lit(1)).alias("n")), f"{run}/counts")
+    start = counts.groupBy(*keys).agg(
+        F.min("v").alias("lo"), F.max("v").alias("hi"),
+        F.sum("n").alias("total"),
+        (F.sum(F.col("n") * F.col("v")) / F.sum("n")).alias("mean"))
+    active = start.withColumn("rounds", F.lit(0))
+    finished: list[DataFrame] = []
+    k = [F.col(c) for c in keys]
+
     while True:
-        rounds += 1
-        kept = x[keep]
-        mean = kept.mean()
-        std = kept.std()
-        drop = keep & (np.abs(x - mean) > sigmas * std)
-        if not drop.any():
+        round_no = len(finished) + 1
+        kept = (counts.join(active.select(*keys, "lo", "hi", "mean"), keys)
+                      .where(F.col("v").between(F.col("lo"), F.col("hi"))))
+        spread = kept.groupBy(*keys).agg(
+            F.sqrt(F.sum(F.col("n") * (F.col("v") - F.col("mean")) ** 2) / F.sum("n")).alias("std"))
+        judged = kept.join(spread, keys)
+        inside = F.abs(F.col("v") - F.col("mean")) <= F.lit(sigmas) * F.col("std")
+        outcome = judged.groupBy(*keys).agg(
+            F.sum(F.when(~inside, F.col("n"))).alias("removed_now"),
+            F.min(F.when(inside, F.col("v"))).alias("new_lo"),
+            F.max(F.when(inside, F.col("v"))).alias("new_hi"),
+            F.sum(F.when(inside, F.col("n"))).alias("kept_n"),
+            F.sum(F.when(inside, F.col("n") * F.col("v"))).alias("kept_sum"),
+            F.first("std").alias("std"))
+        step = _written(active.join(outcome, keys).select(
+            *k, "total", "mean", "std", "kept_n",
+            (F.col("rounds") + 1).alias("rounds"),
+            F.coalesce(F.col("removed_now"), F.lit(0)).alias("removed_now"),
+            "new_lo", "new_hi", (F.col("kept_sum") / F.col("kept_n")).alias("next_mean")),
+            f"{run}/round-{round_no}")
+        done = step.where(F.col("removed_now") == 0)
+        finished.append(done.select(
+            *k, F.col("rounds").cast("int").alias("rounds"),
+            F.col("kept_n").cast("bigint").alias("kept"),
+            (F.col("total") - F.col("kept_n")).cast("bigint").alias("removed"),
+            "mean", "std"))
+        still = step.where(F.col("removed_now") > 0)
+        if still.limit(1).count() == 0:
             break
-        keep &= ~drop
-    kept = x[keep]
-    return pd.DataFrame({
-        "nmi_id": [pdf["nmi_id"].iat[0]], "hour": [int(pdf["hour"].iat[0])],
-        "rounds": [rounds], "kept": [int(keep.sum())], "removed": [int((~keep).sum())],
-        "mean_kwh": [float(kept.mean())], "std_kwh": [float(kept.std())],
-    })
+        active = still.select(
+            *k, F.col("new_lo").alias("lo"), F.col("new_hi").alias("hi"), "total",
+            F.col("next_mean").alias("mean"), "rounds")
+
+    out = finished[0]
+    for part in finished[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def iterative_sigma_clip(clean: DataFrame, sigmas: float = 3.0) -> DataFrame:
-    """Clip readings more than ``sigmas`` population standard deviations from
-    the mean of each (site, hour) group, round after round, until a round
-    removes nothing.  Reports rounds run, kept and removed counts and the
-    final mean and standard deviation."""
+    """Clip each site's readings per hour of day (see :func:`sigma_clip`).
+
+    Columns: ``nmi_id, hour, rounds, kept, removed, mean_kwh, std_kwh``.
+    """
     rows = clean.select("nmi_id", F.hour("aest_time").alias("hour"), "kwh")
-    return rows.groupBy("nmi_id", "hour").applyInPandas(
-        lambda pdf: _clip_group(pdf, sigmas), SIGMA_CLIP_SCHEMA)
+    out = sigma_clip(rows, ["nmi_id", "hour"], "kwh", sigmas)
+    return out.select("nmi_id", "hour", "rounds", "kept", "removed",
+                      F.col("mean").alias("mean_kwh"), F.col("std").alias("std_kwh"))

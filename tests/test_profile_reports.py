@@ -86,3 +86,22 @@ def test_after_hours_share_brute_force(spark, odd):
     assert_rows_close([tuple(x) for x in got.itertuples(index=False)], rows)
     assert len(got) > 0
     assert pd.Series(got.share.dropna() <= 1.0).all()
+
+
+def test_sigma_clip_small_groups(spark):
+    from meterflow.operators.clipping import sigma_clip
+    # Group a needs several rounds (a far spike, then a milder one); group b
+    # repeats one value; group c has one value; group d holds only NULLs and
+    # equal values, so nothing is ever removed.
+    a = [1.0, 1.1, 0.9, 1.0, 1.05, 0.95, 1.0, 1.02, 0.98, 1.01, 0.99, 1.0, 1.03, 0.97,
+         1.0, 1.04, 0.96, 1.0, 1.0, 1.0, 2.5, 40.0]
+    rows = ([("a", x) for x in a] + [("b", 2.0)] * 5 + [("b", 7.0)]
+            + [("c", 3.0)] + [("d", None), ("d", 5.0), ("d", 5.0)])
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = sorted(tuple(r) for r in sigma_clip(df, ["g"], "x").collect())
+    want = []
+    for g in "abcd":
+        xs = np.array([x for k, x in rows if k == g and x is not None])
+        want.append((g, *_brute_clip(xs)))
+    assert_rows_close(got, want)
+    assert got[0][1] >= 3
