@@ -39,12 +39,20 @@ def file_quality(readings: DataFrame) -> DataFrame:
 
 
 def duplicate_slot_conflicts(readings: DataFrame) -> DataFrame:
-    """Site time slots with two or more reading lines, and whether their values disagree."""
+    """Site time slots with two or more reading lines, and whether their values disagree.
+
+    The distinct files and values of a slot are counted as the sizes of sets
+    built in one hash aggregation with map-side partial sets, so copies of a
+    line collapse before the shuffle; two ``count_distinct`` would instead
+    expand every row once per distinct column.  ``+ 0.0`` turns -0.0 into
+    0.0, so the two zeros count as one value as in ``count(DISTINCT)``.
+    """
     rows = select_timed(readings, site_id_from_path("source_file_name").alias("nmi_id"),
                         canonical_kwh("Quantity", "Unit").alias("kwh"), "source_file_name")
     g = rows.groupBy("nmi_id", "aest_time").agg(
-        F.count(F.lit(1)).alias("lines"), F.count_distinct("source_file_name").alias("files"),
-        F.count_distinct("kwh").alias("distinct_values"),
+        F.count(F.lit(1)).alias("lines"),
+        F.size(F.collect_set("source_file_name")).cast("bigint").alias("files"),
+        F.size(F.collect_set(F.col("kwh") + F.lit(0.0))).cast("bigint").alias("distinct_values"),
         F.min("kwh").alias("min_kwh"), F.max("kwh").alias("max_kwh"))
     return (g.where(F.col("lines") >= 2)
              .withColumn("conflicting", F.col("distinct_values") > 1))
