@@ -59,20 +59,19 @@ def gap_fill(timed_step: DataFrame) -> DataFrame:
     Every input row appears once with ``slot_time = aest_time`` and
     ``is_filled`` false.  A row whose next row (by time, file, line) is
     later adds one copy per slot ``aest_time + k * step`` before that time.
+    Both come from one ``explode`` of ``k = 0 .. k_max`` per row, ``k = 0``
+    being the reading itself, so the next-row step runs once.
     """
     df = timed_step.withColumn("_day", F.to_date("aest_time"))
     nxt = chunked_next(df, ["nmi_id"], "_day", ["aest_time", "source_file_name", "line_no"], [])
     base = ["nmi_id", "source_file_name", "line_no", "aest_time", "quantity_kwh"]
-    kept = nxt.select(*base, F.col("aest_time").alias("slot_time"),
-                      F.lit(False).alias("is_filled"))
     diff = epoch_seconds("_next.aest_time") - epoch_seconds("aest_time")
-    k_max = _slots_before(diff, F.col("step"))
-    gaps = nxt.where(F.col("_next").isNotNull() & (k_max >= 1))
-    filled = (gaps.select(*base, "step", F.explode(F.sequence(F.lit(1), k_max.cast("int")))
-                          .alias("k"))
-              .select(*base, (F.col("aest_time") + _step_interval(F.col("step"), F.col("k")))
-                      .alias("slot_time"), F.lit(True).alias("is_filled")))
-    return kept.unionByName(filled)
+    k_max = F.coalesce(F.greatest(_slots_before(diff, F.col("step")), F.lit(0)), F.lit(0))
+    ks = nxt.select(*base, "step", F.explode(F.sequence(F.lit(0), k_max.cast("int"))).alias("k"))
+    k = F.col("k")
+    slot = F.when(k == 0, F.col("aest_time")).otherwise(
+        F.col("aest_time") + _step_interval(F.col("step"), k))
+    return ks.select(*base, slot.alias("slot_time"), (k > 0).alias("is_filled"))
 
 
 def slot_sequence(site_times_step: DataFrame) -> DataFrame:
@@ -121,23 +120,25 @@ def interpolate_gaps_linear(clean_step: DataFrame) -> DataFrame:
     Every reading appears once (``is_interpolated`` false); between readings
     more than one step apart each slot ``t + k * step`` before the next
     reading gets the value on the straight line between the two readings.
+    As in :func:`gap_fill`, one ``explode`` of ``k = 0 .. k_max`` per reading
+    gives the reading itself and its interpolated slots.
     """
     df = clean_step.withColumn("_day", F.to_date("aest_time"))
     nxt = chunked_next(df, ["nmi_id"], "_day", ["aest_time"], ["kwh"])
-    kept = nxt.select("nmi_id", F.col("aest_time").alias("slot_time"), "kwh",
-                      F.lit(False).alias("is_interpolated"))
     t0, t1 = epoch_seconds("aest_time"), epoch_seconds("_next.aest_time")
-    k_max = _slots_before(t1 - t0, F.col("step"))
-    gaps = nxt.where(F.col("_next").isNotNull() & ((t1 - t0) > F.col("step") * 60))
-    ks = gaps.select("nmi_id", "aest_time", "kwh", "step", t0.alias("t0"), t1.alias("t1"),
-                     F.col("_next.kwh").alias("k1"),
-                     F.explode(F.sequence(F.lit(1), k_max.cast("int"))).alias("k"))
-    slot = F.col("aest_time") + _step_interval(F.col("step"), F.col("k"))
-    frac = (F.col("k") * F.col("step") * 60) / (F.col("t1") - F.col("t0"))
-    interp = ks.select("nmi_id", slot.alias("slot_time"),
-                       (F.col("kwh") + (F.col("k1") - F.col("kwh")) * frac).alias("kwh"),
-                       F.lit(True).alias("is_interpolated"))
-    return kept.unionByName(interp)
+    k_max = F.when(F.col("_next").isNotNull() & ((t1 - t0) > F.col("step") * 60),
+                   _slots_before(t1 - t0, F.col("step"))).otherwise(F.lit(0))
+    ks = nxt.select("nmi_id", "aest_time", "kwh", "step", t0.alias("t0"), t1.alias("t1"),
+                    F.col("_next.kwh").alias("k1"),
+                    F.explode(F.sequence(F.lit(0), k_max.cast("int"))).alias("k"))
+    k = F.col("k")
+    slot = F.when(k == 0, F.col("aest_time")).otherwise(
+        F.col("aest_time") + _step_interval(F.col("step"), k))
+    frac = (k * F.col("step") * 60) / (F.col("t1") - F.col("t0"))
+    value = F.when(k == 0, F.col("kwh")).otherwise(
+        F.col("kwh") + (F.col("k1") - F.col("kwh")) * frac)
+    return ks.select("nmi_id", slot.alias("slot_time"), value.alias("kwh"),
+                     (k > 0).alias("is_interpolated"))
 
 
 def gap_runs(clean_step: DataFrame) -> DataFrame:
