@@ -32,8 +32,8 @@ from meterflow.sources import storage
 
 
 def _written(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and read it back (a lineage cut)."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as Parquet at ``path`` (a fresh folder) and read it back."""
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.timestamps import epoch_seconds, from_epoch_seconds
 from meterflow.operators.quantiles import exact_percentiles, median_and_mad
 from meterflow.operators.ranking import global_rank
+from meterflow.sources.storage import materialized
 
 
 def demand_kw(kwh: str = "kwh", step: str = "step"):
@@ -231,7 +232,13 @@ def off_grid_readings(clean_step: DataFrame) -> DataFrame:
 
 def anomalous_days(daily: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Days whose energy departs from the site's median day by more than
-    ``threshold`` median absolute deviations."""
+    ``threshold`` median absolute deviations.
+
+    The daily totals are read three times (median, deviations, the final
+    join), so they are written once and read back rather than recomputed
+    from the raw readings each time.
+    """
+    daily = materialized(daily.select("nmi_id", "reading_date", "energy_kwh"), "anomalous_days")
     stats = median_and_mad(daily, ["nmi_id"], "energy_kwh")
     j = daily.join(stats, "nmi_id")
     dev = F.col("energy_kwh") - F.col("m")
@@ -241,8 +248,14 @@ def anomalous_days(daily: DataFrame, threshold: float = 3.0) -> DataFrame:
 
 
 def value_outliers_mad(clean: DataFrame, threshold: float = 5.0) -> DataFrame:
-    """Readings more than ``threshold`` MADs from their site-hour median."""
-    rows = clean.select("nmi_id", "aest_time", F.hour("aest_time").alias("hour"), "kwh")
+    """Readings more than ``threshold`` MADs from their site-hour median.
+
+    The readings are read three times (median, deviations, the final join),
+    so they are written once and read back rather than recomputed from the
+    raw readings each time.
+    """
+    rows = materialized(clean.select("nmi_id", "aest_time", F.hour("aest_time").alias("hour"),
+                                     "kwh"), "value_outliers_mad")
     stats = median_and_mad(rows, ["nmi_id", "hour"], "kwh")
     j = rows.join(stats, ["nmi_id", "hour"])
     dist = F.abs(F.col("kwh") - F.col("m"))

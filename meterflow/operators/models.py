@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from meterflow.operators.profiles import operating_window
 from meterflow.operators.quantiles import median_and_mad
 from meterflow.operators.similarity import unit_elements
+from meterflow.sources.storage import materialized
 
 # Scale factor that makes the median absolute deviation estimate a normal
 # standard deviation.
@@ -78,11 +79,13 @@ def load_anomaly_scores(clean: DataFrame, threshold: float = 5.0) -> DataFrame:
     The model per (site, weekday or weekend, hour) is the exact median and
     median absolute deviation; the score is the robust z-score
     ``|kwh - median| / (1.4826 * MAD)`` (NULL when the MAD is 0).  Readings
-    scoring above ``threshold`` are flagged.
+    scoring above ``threshold`` are flagged.  The readings are read three
+    times (median, deviations, scoring), so they are written once and read
+    back rather than recomputed from the raw readings each time.
     """
     day_type = F.when(F.dayofweek(F.to_date("aest_time")).isin(1, 7), "weekend").otherwise("weekday")
-    rows = clean.select("nmi_id", "aest_time", "kwh", day_type.alias("day_type"),
-                        F.hour("aest_time").alias("hour"))
+    rows = materialized(clean.select("nmi_id", "aest_time", "kwh", day_type.alias("day_type"),
+                                     F.hour("aest_time").alias("hour")), "load_anomaly_scores")
     keys = ["nmi_id", "day_type", "hour"]
     model = median_and_mad(rows, keys, "kwh")
     j = rows.join(model, keys)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -34,3 +34,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(f"{shared_root(spark)}/meterflow/checkpoints")
     return sc.getCheckpointDir()
+
+
+def materialized(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once as Parquet in a fresh folder of ``job`` and read back.
+
+    For a table that one job reads several times: it is computed once, and
+    the reads start from the written files, which cuts the lineage, so a
+    lost executor costs a re-read rather than a recomputation from the raw
+    files.  Unlike an eager ``checkpoint()`` of an uncached plan, nothing is
+    computed twice.
+    """
+    path = f"{new_run_dir(df.sparkSession, job)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
