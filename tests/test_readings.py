@@ -1,6 +1,8 @@
 """Row-level reading transforms: single-parse filtering and clean readings on built rows."""
 
 import datetime as dt
+import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -48,8 +50,8 @@ def test_select_timed_keeps_parsed_rows_only(spark):
 def test_select_timed_parses_once(spark):
     plan = R.select_timed(_readings(spark), "line_no")._jdf.queryExecution() \
         .executedPlan().toString()
-    # One parse has one constructor call per accepted layout.
-    assert plan.count("try_make_timestamp_ntz") == 2
+    # One parse is one cast of the year-first text.
+    assert plan.count("as timestamp_ntz)") == 1
 
 
 def test_where_present_matches_filter(spark):
@@ -59,6 +61,43 @@ def test_where_present_matches_filter(spark):
     assert sorted(got.collect()) == sorted(df.where(F.col("hour").isNotNull()).collect())
 
 
+def _python_parse(text):
+    """Brute-force strict parse: whole-text layout match, then a real calendar time."""
+    if text is None:
+        return None
+    m = (re.fullmatch(r"(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})", text)
+         or re.fullmatch(r"(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2})", text))
+    if not m:
+        return None
+    a, b, c, h, mi, se = (int(g) for g in m.groups())
+    y, mo, d = (a, b, c) if "-" in text else (c, b, a)
+    try:
+        return dt.datetime(y, mo, d, h, mi, se)
+    except ValueError:
+        return None
+
+
+def _random_time_texts(n, seed=7):
+    rng = random.Random(seed)
+    texts = [None, "", "2024-01-31T13:30:00", "2024-01-31  13:30:00", "2024-1-31 13:30:00",
+             "31/01/2024 13:30", "2024-01-31 13:30:00\n", " 31/01/2024 13:30:00"]
+    for _ in range(n):
+        y, mo, d = rng.randint(1, 9999), rng.randint(0, 13), rng.randint(0, 32)
+        h, mi, se = rng.randint(0, 25), rng.randint(0, 61), rng.randint(0, 61)
+        if rng.random() < 0.5:
+            texts.append(f"{y:04d}-{mo:02d}-{d:02d} {h:02d}:{mi:02d}:{se:02d}")
+        else:
+            texts.append(f"{d:02d}/{mo:02d}/{y:04d} {h:02d}:{mi:02d}:{se:02d}")
+    return texts
+
+
+def test_parse_matches_brute_force(spark):
+    texts = _random_time_texts(3000)
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.p for r in df.select(parse_reading_time("t").alias("p")).collect()]
+    assert got == [_python_parse(t) for t in texts]
+
+
 def test_clean_readings_picks_latest_line(spark):
     got = {(r.aest_time, r.kwh, r.source_file_name, r.line_no)
            for r in R.clean_readings(_readings(spark)).collect()}
