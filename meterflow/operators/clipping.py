@@ -16,9 +16,14 @@ group is a handful of numbers, and no group is ever gathered in one task:
   then the removed count, the new interval and the next round's mean;
 * the counts and each round's state are written once as Parquet tables in
   a fresh folder under the shared job folder and read back, which cuts the
-  lineage without computing anything twice; one number (the groups still
-  clipping) tells the driver whether another round is needed.  Rounds stop
-  only when every group has converged; there is no round limit.
+  lineage without computing anything twice; two numbers (the groups judged
+  and those still clipping) tell the Spark driver whether another round is
+  needed.  Rounds stop only when every group has converged; there is no
+  round limit;
+* when the groups still clipping are at most half of those the counts table
+  holds, the counts are rewritten to just those groups' kept intervals, so a
+  long tail of slowly converging groups does not rescan all the data every
+  round.
 """
 
 from __future__ import annotations
@@ -55,6 +60,7 @@ def sigma_clip(df: DataFrame, keys: Sequence[str], value: str,
         F.sum("n").alias("total"),
         (F.sum(F.col("n") * F.col("v")) / F.sum("n")).alias("mean"))
     active = start.withColumn("rounds", F.lit(0))
+    covered = None  # groups held by the current counts table, known after round 1
     finished: list[DataFrame] = []
     k = [F.col(c) for c in keys]
 
@@ -86,11 +92,22 @@ def sigma_clip(df: DataFrame, keys: Sequence[str], value: str,
             (F.col("total") - F.col("kept_n")).cast("bigint").alias("removed"),
             "mean", "std"))
         still = step.where(F.col("removed_now") > 0)
-        if still.limit(1).count() == 0:
+        sizes = step.agg(F.count(F.lit(1)).alias("judged"),
+                         F.count(F.when(F.col("removed_now") > 0, 1)).alias("still")).first()
+        if sizes["still"] == 0:
             break
+        if covered is None:
+            covered = sizes["judged"]
         active = still.select(
             *k, F.col("new_lo").alias("lo"), F.col("new_hi").alias("hi"), "total",
             F.col("next_mean").alias("mean"), "rounds")
+        if 2 * sizes["still"] <= covered:
+            counts = _written(
+                counts.join(active.select(*keys, "lo", "hi"), keys)
+                      .where(F.col("v").between(F.col("lo"), F.col("hi")))
+                      .select(*k, "v", "n"),
+                f"{run}/counts-{round_no}")
+            covered = sizes["still"]
 
     out = finished[0]
     for part in finished[1:]:
