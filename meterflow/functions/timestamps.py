@@ -95,8 +95,14 @@ def parse_reading_time(text: str | Column) -> Column:
 
 
 def epoch_seconds(ts: str | Column) -> Column:
-    """Seconds since 1970-01-01 00:00:00 of a wall-clock time, read as UTC."""
-    return F.timestamp_diff("SECOND", F.expr(_EPOCH), _col(ts))
+    """Seconds since 1970-01-01 00:00:00 of a wall-clock time, read as UTC.
+
+    Built from the time's fields: differences of timestamps go through the session
+    time zone, which skips or repeats an hour where that has daylight saving.
+    """
+    t = _col(ts)
+    return (F.unix_date(F.to_date(t)).cast("bigint") * 86400
+            + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t))
 
 
 def from_epoch_seconds(seconds: str | Column) -> Column:

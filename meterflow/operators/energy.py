@@ -202,7 +202,7 @@ def site_day_completeness(clean_step: DataFrame) -> DataFrame:
                       F.explode(F.sequence("d0", "d1")).alias("reading_date"))
     out = cal.join(days.select("nmi_id", "reading_date", "readings"),
                    ["nmi_id", "reading_date"], "left")
-    expected = F.floor(F.lit(1440) / F.col("step")).cast("int")
+    expected = F.greatest(F.floor(F.lit(1440) / F.col("step")), F.lit(1)).cast("int")
     return out.select("nmi_id", "reading_date",
                       F.coalesce("readings", F.lit(0)).cast("bigint").alias("readings"),
                       expected.alias("expected"),
@@ -224,7 +224,8 @@ def half_hourly_aligned(clean_step: DataFrame) -> DataFrame:
 
 def off_grid_readings(clean_step: DataFrame) -> DataFrame:
     """Readings whose time is not on the site's metering grid."""
-    step = F.floor("step").cast("int")
+    # An interval below a minute cannot be told apart at whole minutes.
+    step = F.greatest(F.floor("step"), F.lit(1)).cast("int")
     minute_of_day = F.hour("aest_time") * 60 + F.minute("aest_time")
     off = (F.second("aest_time") != 0) | (minute_of_day % step != 0)
     return clean_step.where(off).select("nmi_id", "aest_time", step.alias("step_minutes"))

@@ -18,7 +18,7 @@ MAD_TO_SIGMA = 1.4826
 
 
 def site_profile_clusters(vectors: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:
-    """Cluster sites by load shape (unit-length 24-hour mean profiles) with k-means.
+    """Cluster sites by load shape (unit-length 24-hour median profiles) with k-means.
 
     Each cluster is named from its centre's operating window: ``always_on``
     for a flat centre, ``night`` when its busy hours cross midnight or start
@@ -48,29 +48,33 @@ def site_profile_clusters(vectors: DataFrame, k: int = 4, seed: int = 11) -> Dat
 def next_day_load_forecast(clean: DataFrame, weeks: int = 4) -> DataFrame:
     """Forecast each site's hourly energy for the day after its last reading.
 
-    The forecast for an hour is the mean energy in that hour over the same
-    weekday in the last ``weeks`` weeks of the site's history; when none of
-    those days has data for the hour, the mean over all days of those weeks
-    is used.  ``basis_days`` says how many days entered.
+    The forecast for an hour is the mean energy in that hour over the first of
+    these that has any: the same weekday in the last ``weeks`` weeks, all days
+    of those weeks, all days of the site's history.  An hour that the site never
+    reported gets the mean of all its hours.  Every site has 24 rows;
+    ``basis_days`` says how many days entered.
     """
     hourly = (clean.groupBy("nmi_id", F.to_date("aest_time").alias("d"),
                             F.hour("aest_time").alias("hour"))
               .agg(F.sum("kwh").alias("e")))
     last = hourly.groupBy("nmi_id").agg(F.max("d").alias("last_d"))
     h = (hourly.join(last, "nmi_id")
-         .withColumn("forecast_date", F.date_add("last_d", 1))
-         .where(F.col("d") > F.date_sub("forecast_date", 7 * weeks)))
-    same_day = F.dayofweek("d") == F.dayofweek("forecast_date")
-    g = h.groupBy("nmi_id", "forecast_date", "hour").agg(
-        F.avg(F.when(same_day, F.col("e"))).alias("same_day_mean"),
-        F.count(F.when(same_day, 1)).alias("same_days"),
-        F.avg("e").alias("all_mean"), F.count(F.lit(1)).alias("all_days"))
-    use_same = F.col("same_days") > 0
-    return g.select("nmi_id", "forecast_date", "hour",
-                    F.when(use_same, F.col("same_day_mean")).otherwise(F.col("all_mean"))
-                    .alias("forecast_kwh"),
-                    F.when(use_same, F.col("same_days")).otherwise(F.col("all_days"))
-                    .cast("int").alias("basis_days"))
+         .withColumn("forecast_date", F.date_add("last_d", 1)))
+    recent = F.col("d") > F.date_sub("forecast_date", 7 * weeks)
+    same_day = recent & (F.dayofweek("d") == F.dayofweek("forecast_date"))
+    basis = lambda days: F.struct(F.avg(F.when(days, F.col("e"))).alias("mean"),
+                                  F.count(F.when(days, 1)).alias("days"))
+    g = h.groupBy("nmi_id", "hour").agg(
+        basis(same_day).alias("same_day"), basis(recent).alias("recent"),
+        basis(F.lit(True)).alias("all"))
+    sites = h.groupBy("nmi_id", "forecast_date").agg(
+        F.struct(F.avg("e").alias("mean"), F.count_distinct("d").alias("days")).alias("any"))
+    grid = sites.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+    best = F.coalesce(*(F.when(F.col(f"{b}.days") > 0, F.col(b))
+                        for b in ("same_day", "recent", "all", "any")))
+    return (grid.join(g, ["nmi_id", "hour"], "left").withColumn("best", best)
+            .select("nmi_id", "forecast_date", "hour", F.col("best.mean").alias("forecast_kwh"),
+                    F.col("best.days").cast("int").alias("basis_days")))
 
 
 def load_anomaly_scores(clean: DataFrame, threshold: float = 5.0) -> DataFrame:
@@ -78,7 +82,8 @@ def load_anomaly_scores(clean: DataFrame, threshold: float = 5.0) -> DataFrame:
 
     The model per (site, weekday or weekend, hour) is the exact median and
     median absolute deviation; the score is the robust z-score
-    ``|kwh - median| / (1.4826 * MAD)`` (NULL when the MAD is 0).  Readings
+    ``|kwh - median| / (1.4826 * MAD)``.  Where most readings are equal the MAD is
+    0, and a twentieth of the median, at least 0.01 kWh, stands for the spread.  Readings
     scoring above ``threshold`` are flagged.  The readings are read three
     times (median, deviations, scoring), so they are written once and read
     back rather than recomputed from the raw readings each time.
@@ -89,27 +94,28 @@ def load_anomaly_scores(clean: DataFrame, threshold: float = 5.0) -> DataFrame:
     keys = ["nmi_id", "day_type", "hour"]
     model = median_and_mad(rows, keys, "kwh")
     j = rows.join(model, keys)
-    score = F.when(F.col("mad") > 0,
-                   F.abs(F.col("kwh") - F.col("m")) / (F.lit(MAD_TO_SIGMA) * F.col("mad")))
+    spread = F.when(F.col("mad") > 0, F.lit(MAD_TO_SIGMA) * F.col("mad")).otherwise(
+        F.greatest(F.abs("m") * 0.05, F.lit(0.01)))
+    score = F.abs(F.col("kwh") - F.col("m")) / spread
     return j.select("nmi_id", "aest_time", "kwh", F.col("m").alias("expected_kwh"),
-                    score.alias("score"), F.coalesce(score > threshold, F.lit(False))
-                    .alias("is_anomaly"))
+                    score.alias("score"), (score > threshold).alias("is_anomaly"))
 
 
 def schedule_changes(daily_windows: DataFrame, min_days: int = 3) -> DataFrame:
     """Dates where a site's daily operating window changes and then holds.
 
     Days are split into weekdays and weekends (trading hours differ).  On
-    each site's ``ok`` days of one type, in date order, runs of days with the
-    same (open, close) form regimes; a regime of at least ``min_days`` days
+    each site's days of one type with readings, in date order, runs of days with the
+    same (open, close) form regimes; a day with a flat load is a closed one, without hours; a regime of at least ``min_days`` days
     is stable.  A change is reported at the first day of a stable regime
     whose window differs from the previous stable regime's.  The windows are
     per site over one row per day.
     """
     day_type = F.when(F.dayofweek("reading_date").isin(1, 7), "weekend").otherwise("weekday")
-    ok = (daily_windows.where(F.col("status") == "ok")
-          .select("nmi_id", "reading_date", day_type.alias("day_type"), "open_hour",
-                  "close_hour"))
+    hour_or_closed = lambda c: F.coalesce(c, F.lit(-1)).alias(c)
+    ok = (daily_windows.where(F.col("status") != "no_data")
+          .select("nmi_id", "reading_date", day_type.alias("day_type"),
+                  hour_or_closed("open_hour"), hour_or_closed("close_hour")))
     keys = ["nmi_id", "day_type"]
     w = Window.partitionBy(*keys).orderBy("reading_date")
     same = ((F.lag("open_hour").over(w) == F.col("open_hour"))
@@ -128,5 +134,6 @@ def schedule_changes(daily_windows: DataFrame, min_days: int = 3) -> DataFrame:
     changed = prev.where(F.col("old_open").isNotNull()
                          & ((F.col("old_open") != F.col("new_open"))
                             | (F.col("old_close") != F.col("new_close"))))
-    return changed.select("nmi_id", "day_type", "change_date", "old_open", "old_close",
-                          "new_open", "new_close", F.col("days").cast("int").alias("stable_days"))
+    hours = [F.nullif(F.col(c), F.lit(-1)).alias(c)
+             for c in ("old_open", "old_close", "new_open", "new_close")]
+    return changed.select("nmi_id", "day_type", "change_date", *hours, F.col("days").cast("int").alias("stable_days"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.operators.quantiles import exact_median
-from meterflow.operators.readings import where_present
+from meterflow.operators.readings import enrich_with_sites, where_present
 
 PROFILE_VALUE = "median_energy_consumption_per_hour"
 
@@ -33,18 +33,27 @@ COMPARE_DECIMALS = 9
 AEST_OFFSET_HOURS = 10
 
 
-def hourly_median(enriched: DataFrame) -> DataFrame:
+def hourly_median(readings: DataFrame, registry: DataFrame) -> DataFrame:
     """Exact median reading per (hour, site, state), over all days pooled.
 
+    Readings are reduced to 24 rows per site before these meet the registry, so a
+    site with very many readings is never gathered for the join.  A site
+    registered under several states has its profile under each.
+
     This is the median of single readings, not of hourly totals: at equal
     load a 15-minute site shows half the value of a 30-minute site.  NULL
     quantities are ignored (an all-NULL group gives NULL), a NULL state is a
     group of its own, repeated readings all count, and rows without an hour
     are dropped.  Hours are AEST for every site.
     """
-    timed = where_present(enriched, "hour")
-    prof = exact_median(timed, ["hour", "nmi_id", "State"], "quantity_kwh", PROFILE_VALUE)
-    return prof.select("hour", "nmi_id", "State", PROFILE_VALUE)
+    timed = where_present(readings, "hour")
+    prof = exact_median(timed, ["hour", "nmi_id"], "quantity_kwh", PROFILE_VALUE)
+    return with_states(prof, registry).select("hour", "nmi_id", "State", PROFILE_VALUE)
+
+
+def with_states(profile: DataFrame, registry: DataFrame) -> DataFrame:
+    """A per-site table with each different state that the site is registered under."""
+    return enrich_with_sites(profile, registry.select("Nmi", "State").distinct())
 
 
 def hour_of_day_profile(timed: DataFrame, value: str = "quantity_kwh") -> DataFrame:

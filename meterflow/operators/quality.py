@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.paths import is_versioned_file, site_id_from_path
-from meterflow.functions.timestamps import parse_day_first, parse_reading_time
+from meterflow.functions.timestamps import epoch_seconds, parse_day_first, parse_reading_time
 from meterflow.functions.units import canonical_kwh, is_recognised_unit
 from meterflow.operators.readings import select_timed
 from meterflow.operators.sequences import chunked_running, line_block
@@ -175,7 +175,8 @@ def late_arriving_files(readings: DataFrame, landing: DataFrame,
             .where(F.col("last_time").isNotNull()))
     first = landing.groupBy("source_file_name").agg(F.min("arrived_at").alias("first_arrival"))
     j = last.join(first, "source_file_name")
-    delay = F.timestamp_diff("MICROSECOND", F.col("last_time"), F.col("first_arrival")) / 3.6e9
+    fraction = F.date_part(F.lit("SECOND"), F.col("first_arrival")) - F.second("first_arrival")
+    delay = (epoch_seconds("first_arrival") - epoch_seconds("last_time") + fraction) / 3600
     return (j.withColumn("delay_hours", delay.cast("double"))
              .where(F.col("delay_hours") > max_delay_hours))
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.timestamps import epoch_seconds, from_epoch_seconds
+from meterflow.operators.readings import with_site_step
 from meterflow.operators.sequences import chunked_next, chunked_running, line_block
 
 
@@ -27,14 +28,23 @@ def _slots_before(diff_seconds: Column, step_minutes: Column) -> Column:
     return F.ceil(diff_seconds / (step_minutes * 60)) - 1
 
 
-def next_reading_time(timed_step: DataFrame) -> DataFrame:
+def _with_next(timed: DataFrame, resolved: DataFrame, order: list[str]) -> DataFrame:
+    """Each row with its site's next one (``_next``) and metering ``step``.
+
+    The step joins last: rows are then spread by site and day, and a site with very many
+    readings is not gathered in one place for the registry.
+    """
+    df = timed.withColumn("_day", F.to_date("aest_time"))
+    return with_site_step(chunked_next(df, ["nmi_id"], "_day", order, []), resolved)
+
+
+def next_reading_time(timed: DataFrame, resolved: DataFrame) -> DataFrame:
     """Time of each site's next reading; the last gets its own time plus one step.
 
     Order within a site: time, then file name, then line number; equal times
     give an equal next time.
     """
-    df = timed_step.withColumn("_day", F.to_date("aest_time"))
-    nxt = chunked_next(df, ["nmi_id"], "_day", ["aest_time", "source_file_name", "line_no"], [])
+    nxt = _with_next(timed, resolved, ["aest_time", "source_file_name", "line_no"])
     next_time = F.coalesce(F.col("_next.aest_time"),
                            F.col("aest_time") + _step_interval(F.col("step")))
     return nxt.select("source_file_name", "line_no", "nmi_id", "aest_time",
@@ -53,7 +63,7 @@ def forward_fill(rows: DataFrame) -> DataFrame:
     return filled.select("source_file_name", "line_no", "nmi_id", "aest_time", "filled_time")
 
 
-def gap_fill(timed_step: DataFrame) -> DataFrame:
+def gap_fill(timed: DataFrame, resolved: DataFrame) -> DataFrame:
     """Regular series: each reading repeated for every missing slot before the next.
 
     Every input row appears once with ``slot_time = aest_time`` and
@@ -62,8 +72,7 @@ def gap_fill(timed_step: DataFrame) -> DataFrame:
     Both come from one ``explode`` of ``k = 0 .. k_max`` per row, ``k = 0``
     being the reading itself, so the next-row step runs once.
     """
-    df = timed_step.withColumn("_day", F.to_date("aest_time"))
-    nxt = chunked_next(df, ["nmi_id"], "_day", ["aest_time", "source_file_name", "line_no"], [])
+    nxt = _with_next(timed, resolved, ["aest_time", "source_file_name", "line_no"])
     base = ["nmi_id", "source_file_name", "line_no", "aest_time", "quantity_kwh"]
     diff = epoch_seconds("_next.aest_time") - epoch_seconds("aest_time")
     k_max = F.coalesce(F.greatest(_slots_before(diff, F.col("step")), F.lit(0)), F.lit(0))
@@ -74,15 +83,13 @@ def gap_fill(timed_step: DataFrame) -> DataFrame:
     return ks.select(*base, slot.alias("slot_time"), (k > 0).alias("is_filled"))
 
 
-def slot_sequence(site_times_step: DataFrame) -> DataFrame:
+def slot_sequence(timed: DataFrame, resolved: DataFrame) -> DataFrame:
     """For each distinct site time, the metering slots it covers up to the next time.
 
     The last time of a site covers one step.  Slots are the time itself and
     every further step before the next time.
     """
-    d = (site_times_step.select("nmi_id", "aest_time", "step").distinct()
-         .withColumn("_day", F.to_date("aest_time")))
-    nxt = chunked_next(d, ["nmi_id"], "_day", ["aest_time"], [])
+    nxt = _with_next(timed.select("nmi_id", "aest_time").distinct(), resolved, ["aest_time"])
     next_time = F.coalesce(F.col("_next.aest_time"),
                            F.col("aest_time") + _step_interval(F.col("step")))
     diff = epoch_seconds(next_time) - epoch_seconds("aest_time")

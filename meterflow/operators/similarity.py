@@ -4,7 +4,7 @@ A site's shape is its 24 hourly mean readings.  Cosine similarity compares
 shapes regardless of size.
 
 * :func:`similar_pairs` finds pairs above a similarity threshold with
-  random-projection LSH (``pyspark.ml``): only sites sharing a hash bucket
+  random-projection hashing: only sites sharing several cells at once
   are compared, and every candidate's similarity is then computed exactly.
 * :func:`nearest_site` finds each site's exact most similar site.  Angles
   between unit vectors obey the triangle inequality, so a site's angle to a
@@ -16,12 +16,13 @@ shapes regardless of size.
 from __future__ import annotations
 
 import math
+import random
 
-from pyspark.ml.feature import BucketedRandomProjectionLSH
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.sources.storage import materialized
+
 HOURS = [f"h{h:02d}" for h in range(24)]
 
 
@@ -52,33 +53,55 @@ def site_vectors(pivot: DataFrame) -> DataFrame:
             .withColumn("norm", _norm(F.col("vec"))))
 
 
+def median_vectors(medians: DataFrame) -> DataFrame:
+    """Every site's 24 hourly medians (``hour``, ``median_kwh``) as an array.
+
+    An hour without readings gets the mean of the site's other hours.
+    """
+    at = [F.max(F.when(F.col("hour") == h, F.col("median_kwh"))).alias(c)
+          for h, c in enumerate(HOURS)]
+    sites = medians.groupBy("nmi_id").agg(F.avg("median_kwh").alias("mean"), *at)
+    vec = F.array(*[F.coalesce(F.col(h), F.col("mean")) for h in HOURS])
+    norm = _norm(F.col("vec"))
+    return (sites.select("nmi_id", vec.alias("vec"))
+            .withColumn("norm", F.when(norm > 0, norm).otherwise(1.0)))
+
+
 def cosine(a_vec: str, a_norm: str, b_vec: str, b_norm: str) -> Column:
     return _dot(F.col(a_vec), F.col(b_vec)) / (F.col(a_norm) * F.col(b_norm))
 
 
-def similar_pairs(vectors: DataFrame, min_similarity: float = 0.95, bucket_length: float = 1.0,
-                  hash_tables: int = 12, seed: int = 7) -> DataFrame:
+def _bucket_keys(unit: Column, width: float, planes: int, tables: int, seed: int) -> Column:
+    """One key per hash table: the cells of a unit vector along ``planes`` random directions."""
+    draw = random.Random(seed)
+    directions = [[draw.gauss(0, 1) for _ in HOURS] for _ in range(planes * tables)]
+    shifts = [draw.uniform(0, width) for _ in directions]
+    cells = F.zip_with(F.lit(directions), F.lit(shifts),
+                       lambda direction, shift: F.floor((_dot(unit, direction) + shift) / width))
+    return F.transform(F.sequence(F.lit(0), F.lit(tables - 1)),
+                       lambda t: F.xxhash64(t, F.slice(cells, t * planes + 1, planes)))
+
+
+def similar_pairs(vectors: DataFrame, min_similarity: float = 0.95, width: float = 0.8,
+                  planes: int = 6, tables: int = 40, seed: int = 7) -> DataFrame:
     """Unordered site pairs with cosine similarity at least ``min_similarity``.
 
-    On unit vectors, cosine ``c`` and Euclidean distance ``d`` satisfy
-    ``d^2 = 2 - 2c``, so the similarity threshold becomes a distance
-    threshold for the LSH join.  Candidates are re-scored exactly.
+    Sites are compared if they share all ``planes`` cells of at least one of
+    ``tables`` hash tables.  At the defaults that holds for 98% of pairs with similarity
+    0.95 and more of closer ones.  Candidates are re-scored exactly.
     """
-    unit = vectors.withColumn(
-        "u", array_to_vector(unit_elements("vec", "norm")))
-    lsh = BucketedRandomProjectionLSH(inputCol="u", outputCol="hashes", bucketLength=bucket_length,
-                                      numHashTables=hash_tables, seed=seed)
-    model = lsh.fit(unit)
-    radius = math.sqrt(max(0.0, 2 - 2 * min_similarity)) * (1 + 1e-9) + 1e-12
-    joined = model.approxSimilarityJoin(unit, unit, radius, distCol="dist")
-    pairs = joined.select(F.col("datasetA.nmi_id").alias("nmi_id"),
-                          F.col("datasetB.nmi_id").alias("other_nmi_id"),
-                          F.col("datasetA.vec").alias("va"), F.col("datasetA.norm").alias("na"),
-                          F.col("datasetB.vec").alias("vb"), F.col("datasetB.norm").alias("nb"))
-    scored = (pairs.where(F.col("nmi_id") < F.col("other_nmi_id"))
-              .withColumn("similarity", cosine("va", "na", "vb", "nb")))
-    return (scored.where(F.col("similarity") >= min_similarity)
-            .select("nmi_id", "other_nmi_id", "similarity").distinct())
+    sites = materialized(vectors.withColumn("keys", F.array_distinct(_bucket_keys(
+        unit_elements("vec", "norm"), width, planes, tables, seed))), "similar_pairs")
+    keyed = sites.select("nmi_id", F.explode("keys").alias("key"))
+    pairs = (keyed.join(keyed.withColumnRenamed("nmi_id", "other_nmi_id"), "key")
+             .where("nmi_id < other_nmi_id").select("nmi_id", "other_nmi_id").distinct())
+    one = sites.select("nmi_id", F.col("vec").alias("va"), F.col("norm").alias("na"))
+    other = sites.select(F.col("nmi_id").alias("other_nmi_id"), F.col("vec").alias("vb"),
+                         F.col("norm").alias("nb"))
+    return (pairs.join(one, "nmi_id").join(other, "other_nmi_id")
+            .withColumn("similarity", cosine("va", "na", "vb", "nb"))
+            .where(F.col("similarity") >= min_similarity)
+            .select("nmi_id", "other_nmi_id", "similarity"))
 
 
 def nearest_site(vectors: DataFrame, band_width: float = 0.02) -> DataFrame:
@@ -92,8 +115,7 @@ def nearest_site(vectors: DataFrame, band_width: float = 0.02) -> DataFrame:
              F.lit(-1.0), _dot(F.col("vec"), F.col("p")) / (F.col("norm") * F.col("pn")))))))
     s = s.select("nmi_id", "vec", "norm", "theta",
                  F.floor(F.col("theta") / band_width).cast("long").alias("band"))
-    if s.sparkSession.sparkContext.getCheckpointDir():
-        s = s.checkpoint()
+    s = materialized(s, "nearest_site")
     others = s.select(F.col("nmi_id").alias("o_id"), F.col("vec").alias("o_vec"),
                       F.col("norm").alias("o_norm"), "band")
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterflow.operators import approx as A
 from meterflow.operators import models as M
 from meterflow.operators import profiles as P
 from meterflow.operators import similarity as SIM
+from meterflow.operators.quantiles import exact_median
 from meterflow.plans import common
 from meterflow.plans.profile_reports import PROFILE_PIVOT_SQL
 from meterflow.plans.sql import SITE_ID, with_clean
@@ -75,7 +77,9 @@ WHERE nmi_id < other AND similarity >= 0.95"""
 
 def site_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sites grouped into load-shape clusters, each cluster named by its shape."""
-    return M.site_profile_clusters(_vectors(spark, data_dir))
+    hourly = common.clean(spark, data_dir).withColumn("hour", F.hour("aest_time"))
+    medians = exact_median(hourly, ["nmi_id", "hour"], "kwh", "median_kwh", pre_aggregate=False)
+    return M.site_profile_clusters(SIM.median_vectors(medians))
 
 
 def next_day_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +105,6 @@ LOAD_ANOMALY_SQL = with_clean("""
 , a AS (SELECT c.nmi_id, c.day_type, c.hour, median(abs(kwh - m)) AS mad
         FROM c JOIN m USING (nmi_id, day_type, hour) GROUP BY ALL)
 SELECT nmi_id, aest_time, kwh, m AS expected_kwh,
-       CASE WHEN mad > 0 THEN abs(kwh - m) / (1.4826 * mad) END AS score,
-       coalesce(CASE WHEN mad > 0 THEN abs(kwh - m) / (1.4826 * mad) END > 5, false) AS is_anomaly
-FROM c JOIN m USING (nmi_id, day_type, hour) JOIN a USING (nmi_id, day_type, hour)""")
+       abs(kwh - m) / spread AS score, abs(kwh - m) / spread > 5 AS is_anomaly
+FROM (SELECT *, CASE WHEN mad > 0 THEN 1.4826 * mad ELSE greatest(abs(m) * 0.05, 0.01) END AS spread
+      FROM c JOIN m USING (nmi_id, day_type, hour) JOIN a USING (nmi_id, day_type, hour))""")

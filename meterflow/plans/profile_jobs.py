@@ -20,8 +20,7 @@ from meterflow.sources import files, storage
 
 def profile_from_readings(readings: DataFrame, registry: DataFrame) -> DataFrame:
     """Hourly median profile from readings tagged with their file URI."""
-    enriched = R.enrich_with_sites(R.job_readings(readings), registry)
-    return P.hourly_median(enriched)
+    return P.hourly_median(R.job_readings(readings), registry)
 
 
 def run_profile_job(spark: SparkSession, readings_path: str, registry_path: str,
@@ -36,10 +35,9 @@ def run_profile_job(spark: SparkSession, readings_path: str, registry_path: str,
     """
     readings = files.read_reading_files(spark, readings_path)
     registry = files.read_registry_file(spark, registry_path)
-    enriched = R.enrich_with_sites(
+    profile = P.hourly_median(
         readings.transform(R.with_reading_time).transform(R.with_job_units).transform(R.with_hour),
         registry)
-    profile = P.hourly_median(enriched)
     files.write_parquet(profile, output_path)
     stored = spark.read.parquet(output_path)
     if csv_path:

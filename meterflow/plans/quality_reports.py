@@ -139,7 +139,7 @@ def readings_quarantine(spark: SparkSession, data_dir: str,
     root = output_path or storage.new_run_dir(spark, "readings_quarantine")
     labelled = Q.quarantine_labels(common.raw_readings(spark, data_dir),
                                    common.raw_registry(spark, data_dir))
-    stored = labelled.checkpoint() if spark.sparkContext.getCheckpointDir() else labelled
+    stored = storage.materialized(labelled, "readings_quarantine")
     files.write_parquet(stored.where("is_clean").drop("reason", "is_clean"), f"{root}/readings")
     files.write_parquet(stored.where("NOT is_clean").drop("is_clean"), f"{root}/quarantine")
     counts = stored.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
@@ -240,7 +240,7 @@ def readings_upsert_latest(spark: SparkSession, data_dir: str,
     """One current reading per site and time, later-arriving files winning.
 
     Files are merged in arrival order in ``batches`` groups; each merge cuts
-    the lineage with a checkpoint in the shared folder.  Any number of
+    the lineage with a table in the shared folder.  Any number of
     batches gives the same table.
     """
     readings = common.raw_readings(spark, data_dir)
@@ -262,8 +262,7 @@ def readings_upsert_latest(spark: SparkSession, data_dir: str,
     current = rows.limit(0)
     for b in range(1, batches + 1):
         current = M.merge_latest(current, tagged.where(F.col("_batch") == b).drop("_batch"))
-        if spark.sparkContext.getCheckpointDir():
-            current = current.checkpoint()
+        current = storage.materialized(current, "readings_upsert")
     return M.published(current)
 
 

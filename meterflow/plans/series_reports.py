@@ -28,14 +28,14 @@ WITH reg AS ({REGISTRY_RESOLVED})
         WHERE r.aest_time IS NOT NULL)"""
 
 
-def _timed_step(spark: SparkSession, data_dir: str) -> DataFrame:
-    timed = R.timed_readings(common.raw_readings(spark, data_dir))
-    return R.with_site_step(timed, common.resolved(spark, data_dir))
+def _timed_and_resolved(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return (R.timed_readings(common.raw_readings(spark, data_dir)),
+            common.resolved(spark, data_dir))
 
 
 def next_reading_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each timed reading with the time of its site's next reading."""
-    return S.next_reading_time(_timed_step(spark, data_dir))
+    return S.next_reading_time(*_timed_and_resolved(spark, data_dir))
 
 
 NEXT_READING_TIME_SQL = _TIMED_STEP + """
@@ -63,7 +63,7 @@ FROM ({_TIMED})"""
 
 def gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regular per-site series with every reading repeated over its missing slots."""
-    return S.gap_fill(_timed_step(spark, data_dir))
+    return S.gap_fill(*_timed_and_resolved(spark, data_dir))
 
 
 GAP_FILL_SQL = _TIMED_STEP + """
@@ -81,7 +81,7 @@ FROM (SELECT *, unnest(range(1, CAST(ceil(epoch(nt - aest_time) / (step * 60)) A
 
 def slot_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metering slots covered by each distinct site time up to the next time."""
-    return S.slot_sequence(_timed_step(spark, data_dir))
+    return S.slot_sequence(*_timed_and_resolved(spark, data_dir))
 
 
 SLOT_SEQUENCE_SQL = _TIMED_STEP + """

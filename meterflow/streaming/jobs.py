@@ -7,11 +7,11 @@ file's rows enter in exactly one micro-batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.paths import site_id_from_path
-from meterflow.functions.timestamps import epoch_seconds, parse_reading_time
+from meterflow.functions.timestamps import parse_reading_time
 from meterflow.functions.units import canonical_kwh
 from meterflow.operators import profiles as P
 from meterflow.operators import readings as R
@@ -79,7 +79,7 @@ def hourly_profile_stream(spark: SparkSession, landing_dir: str, registry: DataF
                           stop_after_batches: int | None = None) -> None:
     """Keep the hourly median profile current while reading files land.
 
-    Each micro-batch is reduced to counts per (hour, site, state, value) and
+    Each micro-batch is reduced to counts per (hour, site, value) and
     written under ``state_path`` in a folder named by its batch id; a
     replayed batch overwrites its own folder, so nothing is counted twice.
     The complete profile is then recomputed from all counts (an exact
@@ -87,14 +87,13 @@ def hourly_profile_stream(spark: SparkSession, landing_dir: str, registry: DataF
     dropped for being late.
     """
     stream = reading_stream(spark, landing_dir, max_files_per_trigger)
-    enriched = R.enrich_with_sites(R.job_readings(stream), registry)
-    timed = R.where_present(enriched, "hour")
+    timed = R.where_present(R.job_readings(stream), "hour")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        counts = (batch.groupBy("hour", "nmi_id", "State", "quantity_kwh")
+        counts = (batch.groupBy("hour", "nmi_id", "quantity_kwh")
                   .agg(F.count(F.lit(1)).alias("n")))
         counts.write.mode("overwrite").parquet(f"{state_path}/batch_id={batch_id}")
-        profile_from_counts(spark.read.parquet(state_path)).write.mode("overwrite").parquet(
+        profile_from_counts(spark.read.parquet(state_path), registry).write.mode("overwrite").parquet(
             profile_path)
 
     writer = (timed.writeStream.foreachBatch(publish)
@@ -102,13 +101,14 @@ def hourly_profile_stream(spark: SparkSession, landing_dir: str, registry: DataF
     _run(writer, True, stop_after_batches)
 
 
-def profile_from_counts(counts: DataFrame) -> DataFrame:
-    """Hourly median profile from (hour, site, state, value, count) rows."""
-    keys = ["hour", "nmi_id", "State"]
+def profile_from_counts(counts: DataFrame, registry: DataFrame) -> DataFrame:
+    """Hourly median profile from (hour, site, value, count) rows."""
+    keys = ["hour", "nmi_id"]
     per_value = counts.groupBy(*keys, "quantity_kwh").agg(F.sum("n").alias("n"))
     nn = F.when(F.col("quantity_kwh").isNotNull(), F.col("n"))
-    return (per_value.groupBy(*keys)
-            .agg(F.percentile("quantity_kwh", 0.5, nn).alias(P.PROFILE_VALUE))
+    profile = (per_value.groupBy(*keys)
+               .agg(F.percentile("quantity_kwh", 0.5, nn).alias(P.PROFILE_VALUE)))
+    return (P.with_states(profile, registry)
             .select("hour", "nmi_id", "State", P.PROFILE_VALUE))
 
 
@@ -151,30 +151,65 @@ def site_freshness(updates: DataFrame) -> DataFrame:
 
 
 def daily_energy_watermark_stream(spark: SparkSession, landing_dir: str, output_path: str,
-                                  checkpoint_path: str, delay: str = "2 days",
+                                  state_path: str, checkpoint_path: str, delay_days: int = 2,
                                   max_files_per_trigger: int | None = None) -> None:
-    """Daily energy per site, emitted once the event-time watermark closes the day.
-
-    The event time is the instant whose UTC reading equals the AEST wall
-    clock, so one-day windows are exactly AEST calendar days whatever the
-    session time zone.  Readings are canonical kWh values; a repeated
-    (site, time) within
-    the watermark counts once.  Readings older than the watermark when they
-    arrive are dropped, which is the point of the job: a day's total is
-    final when emitted.
+    """Daily energy per site, emitted once the site's watermark closes the day.
+
+    Each site has a watermark of its own, ``delay_days`` behind the latest reading in
+    the files that arrived so far: files hold whole periods of one site, so a
+    common one would close days whose files are still to come.  A file's readings
+    count if their day was open when it arrived, and of repeated (site, time)
+    readings the first counts, so the result does not depend on how many files a
+    micro-batch takes.
+
+    Between batches only the readings of open days and each site's latest time are
+    stored, under ``state_path``.  A replayed batch overwrites its own folders.
     """
     stream = reading_stream(spark, landing_dir, max_files_per_trigger)
     rows = (R.select_timed(stream, site_id_from_path("source_file_name").alias("nmi_id"),
-                           canonical_kwh("Quantity", "Unit").alias("kwh"))
-            .where(F.col("kwh").isNotNull())
-            .withColumn("event_time", F.timestamp_seconds(epoch_seconds("aest_time"))))
-    deduped = (rows.withWatermark("event_time", delay)
-               .dropDuplicatesWithinWatermark(["nmi_id", "aest_time"]))
-    daily = (deduped.groupBy("nmi_id", F.window("event_time", "1 day").alias("w"),
-                             F.to_date("aest_time").alias("reading_date"))
-             .agg(F.sum("kwh").alias("energy_kwh"), F.count(F.lit(1)).alias("readings")))
-    out = daily.select("nmi_id", "reading_date", "energy_kwh", "readings")
-    writer = (out.writeStream.format("parquet").option("path", output_path)
-              .option("checkpointLocation", checkpoint_path).outputMode("append"))
+                           canonical_kwh("Quantity", "Unit").alias("kwh"), "source_file_name",
+                           "line_no", F.col("_metadata.file_modification_time").alias("arrived"))
+            .where(F.col("kwh").isNotNull()))
+    day_end = F.date_add(F.to_date("aest_time"), 1).cast("timestamp_ntz")
+    delay = F.make_dt_interval(days=F.lit(delay_days))
+    order = F.struct("arrived", "source_file_name", "line_no")
+    earlier = (Window.partitionBy("nmi_id").orderBy("arrived", "source_file_name")
+               .rowsBetween(Window.unboundedPreceding, -1))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        old = f"{state_path}/batch={batch_id - 1}"
+        files = (batch.groupBy("nmi_id", "source_file_name", "arrived")
+                 .agg(F.max("aest_time").alias("latest")))
+        if batch_id:
+            before = session.read.parquet(f"{old}/sites").withColumnRenamed("latest", "known")
+            files = files.join(before, "nmi_id", "full")
+        else:
+            files = files.withColumn("known", F.lit(None).cast("timestamp_ntz"))
+        files = files.withColumn("seen", F.greatest("known", F.max("latest").over(earlier)))
+        sites = files.groupBy("nmi_id").agg(F.greatest(F.max("known"), F.max("latest"))
+                                            .alias("latest"))
+        sites.write.mode("overwrite").parquet(f"{state_path}/batch={batch_id}/sites")
+        kept = (batch.join(files.select("nmi_id", "source_file_name", "seen"),
+                           ["nmi_id", "source_file_name"])
+                .where(F.col("seen").isNull() | (day_end > F.col("seen") - delay))
+                .select("nmi_id", "aest_time", "kwh", order.alias("order")))
+        if batch_id:
+            kept = kept.unionByName(session.read.parquet(f"{old}/readings"))
+        current = session.read.parquet(f"{state_path}/batch={batch_id}/sites")
+        readings = (kept.groupBy("nmi_id", "aest_time")
+                    .agg(F.min_by("kwh", "order").alias("kwh"), F.min("order").alias("order"))
+                    .join(current, "nmi_id").withColumn("closed", day_end <= F.col("latest") - delay))
+        (readings.where("NOT closed").drop("latest", "closed").write.mode("overwrite")
+         .parquet(f"{state_path}/batch={batch_id}/readings"))
+        (readings.where("closed").groupBy("nmi_id", F.to_date("aest_time").alias("reading_date"))
+         .agg(F.sum("kwh").alias("energy_kwh"), F.count(F.lit(1)).alias("readings"))
+         .write.mode("overwrite").parquet(f"{output_path}/batch={batch_id}"))
+
+    writer = rows.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint_path)
     _run(writer, True, None)
 
+
+def daily_energy(spark: SparkSession, output_path: str) -> DataFrame:
+    """The closed days that :func:`daily_energy_watermark_stream` has emitted so far."""
+    return spark.read.parquet(output_path).drop("batch")
