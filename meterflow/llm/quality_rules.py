@@ -14,14 +14,6 @@ from pyspark.sql import functions as F
 SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
-#: Common insults in English, German, French and Spanish, by which abusive texts are known.
-ABUSE = {
-    "en": "clown disgusting idiot loser moron pathetic scum stupid trash worthless",
-    "de": "abschaum arschloch blödmann dumm dummkopf idiot trottel versager wertlos widerlich",
-    "fr": "abruti connard crétin débile idiot imbécile minable ordure pathétique stupide",
-    "es": "asqueroso basura estúpido gilipollas idiota imbécil inútil patético payaso tonto",
-}
-
 #: Rule name to its failure condition over the measurements; its place is its bit.
 RULES = {
     "too_few_words": "n_words < 20",
@@ -30,14 +22,11 @@ RULES = {
     "symbols": "5 * n_symbols > n_words",
     "repeated_lines": "10 * n_dup_lines > 3 * n_lines",
     "shouting": "2 * n_capitals > word_chars",
-    "abuse": "n_abuse >= 2",
 }
 #: Versions of the keep decision: a document is kept if it fails none of the rules.
 POLICIES = {
     "base": ("too_few_words", "repeated_windows"),
-    "v1": ("too_few_words", "repeated_windows", "word_length", "symbols", "repeated_lines",
-           "shouting"),
-    "v2": tuple(RULES),
+    "v1": tuple(RULES),
 }
 
 
@@ -86,7 +75,6 @@ def measure(docs: DataFrame) -> DataFrame:
         "doc_id", "body", F.array_remove(F.split("body", spaces), "").alias("words"),
         F.split("body", "\n").alias("lines"))
     full = F.filter("lines", lambda line: F.translate(line, SPACES, "") != "")
-    insults = F.array(*map(F.lit, sorted({w for words in ABUSE.values() for w in words.split()})))
     measured = split.select(
         "doc_id", F.size("words").cast("long").alias("n_words"),
         (F.char_length("body") - _count_of(SPACES)).cast("long").alias("word_chars"),
@@ -94,9 +82,7 @@ def measure(docs: DataFrame) -> DataFrame:
         (F.size(full) - F.size(F.array_distinct(full))).cast("long").alias("n_dup_lines"),
         _repeated_words("words").alias("n_repeat_words"),
         F.size("lines").cast("long").alias("n_lines"),
-        _count_of("ABCDEFGHIJKLMNOPQRSTUVWXYZ").cast("long").alias("n_capitals"),
-        F.size(F.array_intersect(F.split(F.lower("body"), "[^\\p{L}]+"), insults)).cast("long")
-        .alias("n_abuse"))
+        _count_of("ABCDEFGHIJKLMNOPQRSTUVWXYZ").cast("long").alias("n_capitals"))
     bits = [F.when(F.expr(condition), 1 << i).otherwise(0)
             for i, condition in enumerate(RULES.values())]
     return measured.withColumn("failed", sum(bits[1:], bits[0]))

@@ -127,7 +127,7 @@ def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = quality_rules.measure(read_table(spark, data_dir, "documents"))
     return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                          "n_repeat_words", quality_rules.fails("base").alias("base_failed"),
-                         (~quality_rules.fails("v2")).alias("kept"), "failed")
+                         (~quality_rules.fails("v1")).alias("kept"), "failed")
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
