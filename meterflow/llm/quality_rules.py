@@ -7,9 +7,13 @@ without one of its rules, reads the bits and never the texts again.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.llm.toxic_words import letter_words
+
 #: Words are separated by these characters, lines by the third of them.
 SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -22,11 +26,14 @@ RULES = {
     "symbols": "5 * n_symbols > n_words",
     "repeated_lines": "10 * n_dup_lines > 3 * n_lines",
     "shouting": "2 * n_capitals > word_chars",
+    "toxic_words": "n_toxic_words > 0",
 }
 #: Versions of the keep decision: a document is kept if it fails none of the rules.
 POLICIES = {
     "base": ("too_few_words", "repeated_windows"),
-    "v1": tuple(RULES),
+    "v1": ("too_few_words", "repeated_windows", "word_length", "symbols", "repeated_lines",
+           "shouting"),
+    "v2": tuple(RULES),
 }
 
 
@@ -61,19 +68,22 @@ def _repeated_words(words: str) -> Column:
             end)[0] end""")
 
 
-def measure(docs: DataFrame) -> DataFrame:
+def measure(docs: DataFrame, toxic_words: Sequence[str] = ()) -> DataFrame:
     """The ledger of ``docs``: measurements, and in ``failed`` a bit for each failed rule.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  A null text
     counts as empty, without words; it fails the rule on few words.  Words are runs of
     characters other than ASCII white space; a repeated line has a word and
-    equals an earlier one.
+    equals an earlier one.  ``toxic_words`` are lower-case words of letters only;
+    without any, no document fails the rule on them.
     """
     spaces = "[\\x20\\x09-\\x0D]+"
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("body"))
     split = texts.select(
         "doc_id", "body", F.array_remove(F.split("body", spaces), "").alias("words"),
         F.split("body", "\n").alias("lines"))
+    n_toxic_words = F.size(F.array_intersect(
+        letter_words(F.col("body")), F.lit(list(toxic_words)))) if toxic_words else F.lit(0)
     full = F.filter("lines", lambda line: F.translate(line, SPACES, "") != "")
     measured = split.select(
         "doc_id", F.size("words").cast("long").alias("n_words"),
@@ -82,7 +92,8 @@ def measure(docs: DataFrame) -> DataFrame:
         (F.size(full) - F.size(F.array_distinct(full))).cast("long").alias("n_dup_lines"),
         _repeated_words("words").alias("n_repeat_words"),
         F.size("lines").cast("long").alias("n_lines"),
-        _count_of("ABCDEFGHIJKLMNOPQRSTUVWXYZ").cast("long").alias("n_capitals"))
+        _count_of("ABCDEFGHIJKLMNOPQRSTUVWXYZ").cast("long").alias("n_capitals"),
+        n_toxic_words.cast("long").alias("n_toxic_words"))
     bits = [F.when(F.expr(condition), 1 << i).otherwise(0)
             for i, condition in enumerate(RULES.values())]
     return measured.withColumn("failed", sum(bits[1:], bits[0]))

@@ -11,7 +11,7 @@ from meterflow.llm.decontamination import benchmark_hits
 from meterflow.llm.language_id import identify, train
 from meterflow.llm.line_dedup import drop_repeated_lines
 from meterflow.llm.near_duplicates import near_duplicate_groups
-from meterflow.llm import licenses, ppm, quality_rules, url_filter
+from meterflow.llm import licenses, ppm, quality_rules, toxic_words, url_filter
 from meterflow.llm.sentencepiece_bpe import encode_documents
 from meterflow.llm.unigram import unigram_scores
 from meterflow.llm.warc import read_archives, train_dictionary, write_archives
@@ -123,11 +123,15 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quality measurements of every document and whether the current policy keeps it."""
-    ledger = quality_rules.measure(read_table(spark, data_dir, "documents"))
+    """Quality measurements of every document and whether the current policy keeps it.
+
+    What makes a text toxic is learned from the folder's ``labels``.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    ledger = quality_rules.measure(docs, toxic_words.learn(docs, read_table(spark, data_dir, "labels")))
     return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                          "n_repeat_words", quality_rules.fails("base").alias("base_failed"),
-                         (~quality_rules.fails("v1")).alias("kept"), "failed")
+                         (~quality_rules.fails("v2")).alias("kept"), "failed")
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
