@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from meterflow.llm.toxic_words import letter_words
 
-#: Words are separated by these characters, lines by the third of them.
-SPACES = " \t\n\x0b\f\r"
+#: Words are separated by these characters.
+SPACES = r"\x20\x09-\x0D"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 #: Rule name to its failure condition over the measurements; its place is its bit.
@@ -43,8 +43,8 @@ def policy_mask(policy: str) -> int:
 
 
 def _count_of(characters: str) -> Column:
-    """How many of ``characters`` the text has."""
-    return F.char_length("body") - F.char_length(F.translate("body", characters, ""))
+    """How many characters of a class (as in ``[A-Z]``) the text has."""
+    return F.regexp_count("body", F.lit(f"[{characters}]")).cast("long")
 
 
 def _repeated_words(words: str) -> Column:
@@ -77,22 +77,21 @@ def measure(docs: DataFrame, toxic_words: Sequence[str] = ()) -> DataFrame:
     equals an earlier one.  ``toxic_words`` are lower-case words of letters only;
     without any, no document fails the rule on them.
     """
-    spaces = "[\\x20\\x09-\\x0D]+"
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("body"))
     split = texts.select(
-        "doc_id", "body", F.array_remove(F.split("body", spaces), "").alias("words"),
+        "doc_id", "body", F.array_remove(F.split("body", f"[{SPACES}]+"), "").alias("words"),
         F.split("body", "\n").alias("lines"))
+    split = split.withColumn("full", F.filter("lines", lambda line: line.rlike(f"[^{SPACES}]")))
     n_toxic_words = F.size(F.array_intersect(
         letter_words(F.col("body")), F.lit(list(toxic_words)))) if toxic_words else F.lit(0)
-    full = F.filter("lines", lambda line: F.translate(line, SPACES, "") != "")
     measured = split.select(
         "doc_id", F.size("words").cast("long").alias("n_words"),
-        (F.char_length("body") - _count_of(SPACES)).cast("long").alias("word_chars"),
-        _count_of(SYMBOLS).cast("long").alias("n_symbols"),
-        (F.size(full) - F.size(F.array_distinct(full))).cast("long").alias("n_dup_lines"),
+        F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        _count_of(SYMBOLS).alias("n_symbols"),
+        (F.size("full") - F.size(F.array_distinct("full"))).cast("long").alias("n_dup_lines"),
         _repeated_words("words").alias("n_repeat_words"),
         F.size("lines").cast("long").alias("n_lines"),
-        _count_of("ABCDEFGHIJKLMNOPQRSTUVWXYZ").cast("long").alias("n_capitals"),
+        _count_of("A-Z").alias("n_capitals"),
         n_toxic_words.cast("long").alias("n_toxic_words"))
     bits = [F.when(F.expr(condition), 1 << i).otherwise(0)
             for i, condition in enumerate(RULES.values())]
