@@ -21,8 +21,8 @@ ELECTED, VOTES = 2, 2
 
 
 def letter_words(text: Column) -> Column:
-    """The different lower-case words of ``text``, split at everything but letters."""
-    return F.array_distinct(F.split(F.lower(text), r"\P{L}+"))
+    """The lower-case words of ``text``, split at everything but letters."""
+    return F.split(F.lower(text), r"\P{L}+")
 
 
 def learn(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> list[str]:
@@ -30,13 +30,14 @@ def learn(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> list[
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic`` (1 or 0).
     Null texts and labels teach nothing; without toxic examples there are no words.
+    The picked ids are broadcast, so that no text is shuffled.
     """
     known = labels.where("toxic is not null").select("doc_id", (F.col("toxic") == 1).alias("toxic"))
     share = examples / max(1, known.count())
     picked = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)
     words = materialized(
-        docs.select("doc_id", "text").join(picked, "doc_id")
-        .select("doc_id", "toxic", F.explode(letter_words(F.col("text"))).alias("word"))
+        docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+        .select("doc_id", "toxic", F.explode(F.array_distinct(letter_words(F.col("text")))).alias("word"))
         .where("word <> ''"), "toxic_words")
     likely = (words.groupBy("word").agg(F.count_if("toxic").alias("n_toxic"), F.count("*").alias("n"))
               .where((F.col("n_toxic") >= VOTES) & (F.col("n_toxic") >= PRECISION * F.col("n"))))
