@@ -33,6 +33,24 @@ LANDING_FILES = T.StructType([
     T.StructField("line_count", T.LongType()),
 ])
 
+# Tariff agreements: one row per site and first day.
+SITE_TARIFFS = T.StructType([
+    T.StructField("Nmi", T.StringType()),
+    T.StructField("tariff_id", T.LongType()),
+    T.StructField("valid_from", T.DateType()),
+])
+
+# Price lines: one row per tariff, weekday (1 Monday to 7 Sunday) and hour.
+TARIFFS = T.StructType([
+    T.StructField("tariff_id", T.LongType()),
+    T.StructField("network_id", T.LongType()),
+    T.StructField("weekday", T.IntegerType()),
+    T.StructField("hour", T.IntegerType()),
+    T.StructField("band", T.StringType()),
+    T.StructField("energy_rate", T.DoubleType()),
+    T.StructField("demand_rate", T.DoubleType()),
+])
+
 # Columns of one raw reading CSV file, in file order.
 READING_FILE = T.StructType([
     T.StructField("AESTTime", T.StringType()),
@@ -47,4 +65,6 @@ TABLE_SCHEMAS = {
     "meter_readings": METER_READINGS,
     "site_registry": SITE_REGISTRY,
     "landing_files": LANDING_FILES,
+    "site_tariffs": SITE_TARIFFS,
+    "tariffs": TARIFFS,
 }

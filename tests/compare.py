@@ -9,7 +9,7 @@ import os
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("meter_readings", "site_registry", "landing_files")
+TABLES = ("meter_readings", "site_registry", "landing_files", "site_tariffs", "tariffs")
 
 
 def duck(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
