@@ -51,6 +51,30 @@ TARIFFS = T.StructType([
     T.StructField("demand_rate", T.DoubleType()),
 ])
 
+# Public holidays: one row per day and state that keeps it.
+PUBLIC_HOLIDAYS = T.StructType([
+    T.StructField("holiday_date", T.DateType()),
+    T.StructField("state", T.StringType()),
+    T.StructField("name", T.StringType()),
+])
+
+# Weather: one row per station and hour.
+WEATHER_OBSERVATIONS = T.StructType([
+    T.StructField("station_id", T.LongType()),
+    T.StructField("state", T.StringType()),
+    T.StructField("observed_at", T.TimestampNTZType()),
+    T.StructField("air_temp", T.DoubleType()),
+])
+
+# Stored bills: one row per site and month.
+BILLS = T.StructType([
+    T.StructField("nmi_id", T.StringType()),
+    T.StructField("month", T.DateType()),
+    T.StructField("status", T.StringType()),
+    *[T.StructField(c, T.DoubleType()) for c in
+      ("energy_kwh", "estimated_kwh", "energy_cost", "demand_charge", "total_cost")],
+])
+
 # Columns of one raw reading CSV file, in file order.
 READING_FILE = T.StructType([
     T.StructField("AESTTime", T.StringType()),
@@ -67,4 +91,6 @@ TABLE_SCHEMAS = {
     "landing_files": LANDING_FILES,
     "site_tariffs": SITE_TARIFFS,
     "tariffs": TARIFFS,
+    "public_holidays": PUBLIC_HOLIDAYS,
+    "weather_observations": WEATHER_OBSERVATIONS,
 }

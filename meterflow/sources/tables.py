@@ -1,8 +1,9 @@
 """Readers for the landed Parquet tables of a data folder.
 
 A data folder holds ``meter_readings.parquet``, ``site_registry.parquet`` and
-``landing_files.parquet``, and for billing ``site_tariffs.parquet`` and
-``tariffs.parquet``.  Each is read with its fixed schema, so the scan
+``landing_files.parquet``, for billing ``site_tariffs.parquet`` and
+``tariffs.parquet``, and for comparisons ``public_holidays.parquet`` and
+``weather_observations.parquet``.  Each is read with its fixed schema, so the scan
 prunes columns and pushes filters down to Parquet.
 """
 

@@ -9,7 +9,8 @@ import os
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("meter_readings", "site_registry", "landing_files", "site_tariffs", "tariffs")
+TABLES = ("meter_readings", "site_registry", "landing_files", "site_tariffs", "tariffs",
+          "public_holidays", "weather_observations")
 
 
 def duck(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
