@@ -7,7 +7,7 @@ tables.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.paths import is_versioned_file, site_id_from_path
@@ -41,19 +41,25 @@ def file_quality(readings: DataFrame) -> DataFrame:
 def duplicate_slot_conflicts(readings: DataFrame) -> DataFrame:
     """Site time slots with two or more reading lines, and whether their values disagree.
 
-    The distinct files and values of a slot are counted as the sizes of sets
-    built in one hash aggregation with map-side partial sets, so copies of a
-    line collapse before the shuffle; two ``count_distinct`` would instead
-    expand every row once per distinct column.  ``+ 0.0`` turns -0.0 into
-    0.0, so the two zeros count as one value as in ``count(DISTINCT)``.
+    Lines are first counted per slot, file and value, so copies collapse before the
+    shuffle.  Within a slot a file or value is then new where its row is the first of
+    its kind, which two ranks over the slot's sorted rows tell without holding a set
+    of them.  ``+ 0.0`` turns -0.0 into 0.0, so the two zeros count as one value.
     """
     rows = select_timed(readings, site_id_from_path("source_file_name").alias("nmi_id"),
-                        canonical_kwh("Quantity", "Unit").alias("kwh"), "source_file_name")
-    g = rows.groupBy("nmi_id", "aest_time").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.size(F.collect_set("source_file_name")).cast("bigint").alias("files"),
-        F.size(F.collect_set(F.col("kwh") + F.lit(0.0))).cast("bigint").alias("distinct_values"),
-        F.min("kwh").alias("min_kwh"), F.max("kwh").alias("max_kwh"))
+                        (canonical_kwh("Quantity", "Unit") + F.lit(0.0)).alias("kwh"), "source_file_name")
+    slot = ["nmi_id", "aest_time"]
+    counted = rows.groupBy(*slot, "source_file_name", "kwh").agg(F.count(F.lit(1)).alias("n"))
+
+    def kinds(column: str):
+        return F.dense_rank().over(Window.partitionBy(*slot).orderBy(F.asc_nulls_last(column)))
+
+    g = (counted.withColumn("_file", kinds("source_file_name")).withColumn("_value", kinds("kwh"))
+         .groupBy(*slot).agg(
+             F.sum("n").alias("lines"), F.max("_file").cast("bigint").alias("files"),
+             F.coalesce(F.max(F.when(F.col("kwh").isNotNull(), F.col("_value"))), F.lit(0))
+             .cast("bigint").alias("distinct_values"),
+             F.min("kwh").alias("min_kwh"), F.max("kwh").alias("max_kwh")))
     return (g.where(F.col("lines") >= 2)
              .withColumn("conflicting", F.col("distinct_values") > 1))
 
