@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.timestamps import epoch_seconds, from_epoch_seconds
 from meterflow.operators.quantiles import exact_percentiles, median_and_mad
 from meterflow.operators.ranking import global_rank
+from meterflow.operators.readings import with_site_state
 from meterflow.sources.storage import materialized
 
 
@@ -231,38 +232,122 @@ def off_grid_readings(clean_step: DataFrame) -> DataFrame:
     return clean_step.where(off).select("nmi_id", "aest_time", step.alias("step_minutes"))
 
 
-def anomalous_days(daily: DataFrame, threshold: float = 3.0) -> DataFrame:
-    """Days whose energy departs from the site's median day by more than
-    ``threshold`` median absolute deviations.
+def scored_days(daily: DataFrame, threshold: float = 3.0) -> DataFrame:
+    """Every day with its site's median day ``m``, the ``mad`` and ``is_anomalous``.
 
-    The daily totals are read three times (median, deviations, the final
-    join), so they are written once and read back rather than recomputed
-    from the raw readings each time.
+    A day is anomalous if its energy departs from the median by more than
+    ``threshold`` median absolute deviations.  The daily totals are read three times
+    (median, deviations, the final join), so they are written once and read back
+    rather than recomputed from the raw readings each time.
     """
-    daily = materialized(daily.select("nmi_id", "reading_date", "energy_kwh"), "anomalous_days")
-    stats = median_and_mad(daily, ["nmi_id"], "energy_kwh")
-    j = daily.join(stats, "nmi_id")
-    dev = F.col("energy_kwh") - F.col("m")
-    return (j.where((F.col("mad") > 0) & (F.abs(dev) > threshold * F.col("mad")))
+    daily = materialized(daily.select("nmi_id", "reading_date", "energy_kwh"), "scored_days")
+    dist = F.abs(F.col("energy_kwh") - F.col("m"))
+    return (daily.join(median_and_mad(daily, ["nmi_id"], "energy_kwh"), "nmi_id")
+            .withColumn("is_anomalous", (F.col("mad") > 0) & (dist > threshold * F.col("mad"))))
+
+
+def anomalous_days(daily: DataFrame, threshold: float = 3.0) -> DataFrame:
+    """The anomalous days of :func:`scored_days` with their signed deviation in MADs."""
+    return (scored_days(daily, threshold).where("is_anomalous")
             .select("nmi_id", "reading_date", "energy_kwh", F.col("m").alias("median_daily_kwh"),
-                    (dev / F.col("mad")).alias("deviation")))
+                    ((F.col("energy_kwh") - F.col("m")) / F.col("mad")).alias("deviation")))
 
 
-def value_outliers_mad(clean: DataFrame, threshold: float = 5.0) -> DataFrame:
-    """Readings more than ``threshold`` MADs from their site-hour median.
+def scored_readings(clean: DataFrame, threshold: float = 5.0) -> DataFrame:
+    """Every reading with its site-hour median ``m``, the ``mad`` and ``is_outlier``.
 
-    The readings are read three times (median, deviations, the final join),
-    so they are written once and read back rather than recomputed from the
-    raw readings each time.
+    An outlier is more than ``threshold`` MADs from the median.  The readings are
+    written once and read back, for the reason given in :func:`scored_days`.
     """
     rows = materialized(clean.select("nmi_id", "aest_time", F.hour("aest_time").alias("hour"),
-                                     "kwh"), "value_outliers_mad")
-    stats = median_and_mad(rows, ["nmi_id", "hour"], "kwh")
-    j = rows.join(stats, ["nmi_id", "hour"])
+                                     "kwh"), "scored_readings")
     dist = F.abs(F.col("kwh") - F.col("m"))
-    return (j.where((F.col("mad") > 0) & (dist > threshold * F.col("mad")))
+    return (rows.join(median_and_mad(rows, ["nmi_id", "hour"], "kwh"), ["nmi_id", "hour"])
+            .withColumn("is_outlier", (F.col("mad") > 0) & (dist > threshold * F.col("mad"))))
+
+
+def value_outliers_mad(clean: DataFrame, threshold: float = 5.0) -> DataFrame:
+    """The outliers of :func:`scored_readings` with their distance in MADs."""
+    return (scored_readings(clean, threshold).where("is_outlier")
             .select("nmi_id", "aest_time", "kwh", F.col("m").alias("median_kwh"),
-                    F.col("mad").alias("mad_kwh"), (dist / F.col("mad")).alias("score")))
+                    F.col("mad").alias("mad_kwh"),
+                    (F.abs(F.col("kwh") - F.col("m")) / F.col("mad")).alias("score")))
+
+
+def coincident_peaks(clean: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Each site's part in the monthly peak of its state, in half-hour demand.
+
+    Outlying readings are left out, so that a meter spike sets no peak.  A state's peak
+    is its slot of greatest total demand, the earliest of equal ones (totals are
+    compared at nine decimals).  Only sites with a reading in that slot have a row;
+    sites without a state have none.
+    """
+    slot = from_epoch_seconds(F.floor(epoch_seconds("aest_time") / 1800) * 1800)
+    demand = (scored_readings(clean).where("not is_outlier")
+              .groupBy("nmi_id", slot.alias("slot")).agg((F.sum("kwh") * 2).alias("site_kw")))
+    # Read twice: for the totals and for the sites' parts in the peaks.
+    demand = materialized(with_site_state(demand, resolved).where("State is not null"),
+                          "coincident_peaks")
+    highest = F.min_by(F.struct("slot", "state_kw"),
+                       F.struct(-F.round("state_kw", 9), F.col("slot"))).alias("p")
+    peaks = (demand.groupBy("State", "slot").agg(F.sum("site_kw").alias("state_kw"))
+             .groupBy("State", month_start("slot").alias("month")).agg(highest)
+             .select("State", "month", F.col("p.slot").alias("slot"), "p.state_kw"))
+    return demand.join(peaks, ["State", "slot"]).select(
+        "State", "month", "nmi_id", F.col("slot").alias("peak_slot"), "site_kw", "state_kw",
+        F.when(F.col("state_kw") > 0, F.col("site_kw") / F.col("state_kw")).alias("share"))
+
+
+def mean_temperatures(weather: DataFrame) -> DataFrame:
+    """Mean temperature per state and day over all its stations; repeated rows count once.
+
+    Averaged as decimals, so that rounding does not depend on the order of summation.
+    """
+    return (weather.dropDuplicates(["station_id", "observed_at"])
+            .groupBy("state", F.to_date("observed_at").alias("reading_date"))
+            .agg(F.round(F.avg(F.col("air_temp").cast("decimal(12,6)")), 3)
+                 .cast("double").alias("mean_temp")))
+
+
+def weather_normalised(daily: DataFrame, resolved: DataFrame, weather: DataFrame,
+                       base_temp: float = 18.0) -> DataFrame:
+    """Daily energy as it would have been at ``base_temp`` degrees.
+
+    Per site, least squares fit the energy to heating and cooling degrees (how far the
+    day's mean lies below and above the base) over days with a temperature that are
+    not anomalous.  Their effect is then taken off every day.  A slope is 0 where the
+    fitted days have none of its degrees, and both are 0 with fewer than three
+    different temperatures.  The fit runs in one window per site, of one row per day.
+    """
+    temps = mean_temperatures(weather)
+    days = (with_site_state(scored_days(daily), resolved)
+            .join(temps, ["state", "reading_date"], "left")
+            .withColumn("heating", F.greatest(base_temp - F.col("mean_temp"), F.lit(0.0)))
+            .withColumn("cooling", F.greatest(F.col("mean_temp") - base_temp, F.lit(0.0))))
+    site = Window.partitionBy("nmi_id")
+
+    def fitted(column: str):
+        return F.when(~F.col("is_anomalous") & F.col("mean_temp").isNotNull(), F.col(column))
+
+    def cov(a: str, b: str):
+        return F.covar_pop(fitted(a), fitted(b)).over(site)
+
+    h, c, y = "heating", "cooling", "energy_kwh"
+    fits = days.select(
+        "nmi_id", "reading_date", y, "mean_temp", h, c, cov(h, h).alias("hh"), cov(c, c).alias("cc"),
+        cov(h, c).alias("hc"), cov(h, y).alias("hy"), cov(c, y).alias("cy"),
+        (F.max(fitted(h)).over(site) > 0).alias("heats"), (F.max(fitted(c)).over(site) > 0).alias("cools"),
+        (F.size(F.collect_set(fitted("mean_temp")).over(site)) >= 3).alias("enough"))
+    det = F.expr("hh * cc - hc * hc")
+    heat_slope = (F.when(~F.col("enough") | ~F.col("heats"), 0.0)
+                  .when(~F.col("cools"), F.expr("try_divide(hy, hh)"))
+                  .otherwise(F.try_divide(F.expr("hy * cc - cy * hc"), det)))
+    cool_slope = (F.when(~F.col("enough") | ~F.col("cools"), 0.0)
+                  .when(~F.col("heats"), F.expr("try_divide(cy, cc)"))
+                  .otherwise(F.try_divide(F.expr("cy * hh - hy * hc"), det)))
+    normal = F.col(y) - heat_slope * F.col(h) - cool_slope * F.col(c)
+    return fits.select("nmi_id", "reading_date", y, "mean_temp",
+                       F.when(F.col("mean_temp").isNotNull(), normal).alias("normalised_kwh"))
 
 
 def after_hours_energy_share(clean: DataFrame, hours: DataFrame) -> DataFrame:

@@ -202,6 +202,27 @@ def operating_hours_by_weekday(clean: DataFrame, min_contrast: float = 0.2,
                             min_contrast=min_contrast, level=level)
 
 
+def holiday_adjusted_hours(clean: DataFrame, resolved: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Operating hours per site for business days and for days off.
+
+    Saturdays, Sundays and the public holidays of the site's state are ``weekend``, other
+    days ``weekday``.  Holidays are first listed per site, so readings meet them by
+    site and day.
+    """
+    days_off = (resolved.join(holidays.select("holiday_date", F.col("state").alias("_state")).distinct(),
+                              F.col("State") == F.col("_state"))
+                .select(F.col("Nmi").alias("nmi_id"), F.col("holiday_date").alias("reading_date"),
+                        F.lit(True).alias("holiday")))
+    off = F.col("holiday").isNotNull() | (F.weekday("reading_date") >= 5)
+    rows = (clean.withColumn("reading_date", F.to_date("aest_time"))
+            .join(days_off, ["nmi_id", "reading_date"], "left")
+            .select("nmi_id", F.when(off, "weekend").otherwise("weekday").alias("day_type"),
+                    F.hour("aest_time").alias("hour"), "kwh"))
+    med = exact_median(rows, ["nmi_id", "day_type", "hour"], "kwh", "median_kwh",
+                       pre_aggregate=False)
+    return operating_window(med, ["nmi_id", "day_type"], "median_kwh")
+
+
 def daily_operating_window(clean: DataFrame, min_contrast: float = 0.2,
                            level: float = 0.5) -> DataFrame:
     """Operating hours per site and calendar day, from that day's hourly mean kWh."""

@@ -14,6 +14,7 @@ from meterflow.operators import readings as R
 from meterflow.plans import common
 from meterflow.plans.profile_jobs import operating_hours
 from meterflow.plans.sql import with_clean
+from meterflow.sources.tables import read_table
 
 # Step of a site in SQL: resolved interval, else 30 minutes.
 _STEP = "coalesce(reg.Interval, 30.0)"
@@ -288,3 +289,54 @@ def after_hours_energy_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each site's energy used outside its estimated operating hours."""
     return E.after_hours_energy_share(common.clean(spark, data_dir),
                                       operating_hours(spark, data_dir))
+
+
+def coincident_peak_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's monthly peak and every site's share of it."""
+    return E.coincident_peaks(common.clean(spark, data_dir), common.resolved(spark, data_dir))
+
+
+COINCIDENT_PEAK_SQL = with_clean(f"""
+, s AS (SELECT State, nmi_id, time_bucket(INTERVAL 30 MINUTE, aest_time) AS slot, sum(kwh) * 2 AS site_kw
+        FROM clean JOIN reg ON nmi_id = Nmi
+        WHERE State IS NOT NULL
+          AND (nmi_id, aest_time) NOT IN (SELECT (nmi_id, aest_time) FROM ({VALUE_OUTLIERS_SQL}))
+        GROUP BY ALL)
+, t AS (SELECT State, slot, CAST(date_trunc('month', slot) AS DATE) AS month, sum(site_kw) AS state_kw
+        FROM s GROUP BY ALL)
+, p AS (SELECT * FROM t
+        QUALIFY row_number() OVER (PARTITION BY State, month ORDER BY round(state_kw, 9) DESC, slot) = 1)
+SELECT State, month, nmi_id, slot AS peak_slot, site_kw, state_kw,
+       CASE WHEN state_kw > 0 THEN site_kw / state_kw END AS share
+FROM p JOIN s USING (State, slot)""", registry=True)
+
+
+def weather_normalised_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily energy per site with the effect of heating and cooling taken off."""
+    return E.weather_normalised(daily_energy_per_site(spark, data_dir), common.resolved(spark, data_dir),
+                                read_table(spark, data_dir, "weather_observations"))
+
+
+WEATHER_NORMALISED_SQL = f"""
+WITH g AS (SELECT Nmi, min(State) AS State FROM site_registry GROUP BY Nmi)
+, w AS (SELECT state, CAST(observed_at AS DATE) AS reading_date, round(avg(CAST(air_temp AS DECIMAL(12,6))), 3) AS mean_temp
+        FROM (SELECT DISTINCT * FROM weather_observations) GROUP BY ALL)
+, d AS (SELECT e.nmi_id, e.reading_date, energy_kwh, mean_temp, greatest(18 - mean_temp, 0) AS h,
+               greatest(mean_temp - 18, 0) AS c
+        FROM ({DAILY_ENERGY_SQL}) e LEFT JOIN g ON g.Nmi = e.nmi_id
+        LEFT JOIN w ON w.state = g.State AND w.reading_date = e.reading_date)
+, f AS (SELECT nmi_id, count(DISTINCT mean_temp) AS temps, max(h) AS mh, max(c) AS mc,
+               regr_sxx(h, h) AS hh, regr_sxx(c, c) AS cc, regr_sxy(h, c) AS hc,
+               regr_sxy(energy_kwh, h) AS hy, regr_sxy(energy_kwh, c) AS cy
+        FROM d WHERE mean_temp IS NOT NULL
+          AND (nmi_id, reading_date) NOT IN (SELECT (nmi_id, reading_date) FROM ({ANOMALOUS_DAYS_SQL}))
+        GROUP BY nmi_id)
+, b AS (SELECT nmi_id,
+               CASE WHEN temps < 3 OR mh = 0 THEN 0 WHEN mc = 0 THEN hy / hh
+                    ELSE (hy * cc - cy * hc) / (hh * cc - hc * hc) END AS bh,
+               CASE WHEN temps < 3 OR mc = 0 THEN 0 WHEN mh = 0 THEN cy / cc
+                    ELSE (cy * hh - hy * hc) / (hh * cc - hc * hc) END AS bc FROM f)
+SELECT d.nmi_id, reading_date, energy_kwh, mean_temp,
+       CASE WHEN mean_temp IS NOT NULL
+            THEN energy_kwh - coalesce(bh, 0) * h - coalesce(bc, 0) * c END AS normalised_kwh
+FROM d LEFT JOIN b USING (nmi_id)"""

@@ -10,6 +10,7 @@ from meterflow.operators import readings as R
 from meterflow.plans import common
 from meterflow.plans.profile_jobs import HOURLY_MEDIAN_PROFILE_SQL
 from meterflow.plans.sql import JOB_KWH, PARSED_TIME, SITE_ID, operating_rule, with_clean
+from meterflow.sources.tables import read_table
 
 
 def hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +94,21 @@ SELECT nmi_id, CAST(isodow(aest_time) AS INTEGER) AS weekday, hour(aest_time) AS
 FROM clean GROUP BY ALL"""), ["nmi_id", "weekday"], "median_kwh")
 
 
+def holiday_adjusted_operating_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Operating hours per site for business days and for weekends with public holidays."""
+    return P.holiday_adjusted_hours(common.clean(spark, data_dir), common.resolved(spark, data_dir),
+                                    read_table(spark, data_dir, "public_holidays"))
+
+
+HOLIDAY_ADJUSTED_HOURS_SQL = operating_rule(with_clean("""
+SELECT nmi_id, CASE WHEN isodow(aest_time) >= 6 OR (State, CAST(aest_time AS DATE)) IN
+                         (SELECT (state, holiday_date) FROM public_holidays)
+                    THEN 'weekend' ELSE 'weekday' END AS day_type,
+       hour(aest_time) AS hour, median(kwh) AS median_kwh
+FROM clean LEFT JOIN reg ON nmi_id = Nmi GROUP BY ALL""", registry=True), ["nmi_id", "day_type"],
+                                            "median_kwh")
+
+
 def daily_operating_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operating hours per site and calendar day."""
     return P.daily_operating_window(common.clean(spark, data_dir))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from meterflow.operators import merge as M
 from meterflow.operators import quality as Q
 from meterflow.operators import readings as R
-from meterflow.operators.ranking import global_rank
 from meterflow.plans import common
 from meterflow.plans.sql import (
     CANONICAL_KWH,
@@ -132,24 +131,19 @@ def readings_quarantine(spark: SparkSession, data_dir: str,
                         output_path: str | None = None) -> DataFrame:
     """Label every line clean or with its first failed check, and store both sides.
 
-    Clean lines go to ``<output>/readings``, failed lines with their reason
-    to ``<output>/quarantine``, and the row count per reason to
-    ``<output>/reason_counts``.  Returns the labels of all stored lines.
+    One pass writes clean lines to ``<output>/lines/is_clean=true`` and failed lines, with their
+    reason, to ``<output>/lines/is_clean=false``.  The row count per reason, taken from
+    the stored lines, goes to ``<output>/reason_counts``.  Returns the labels of all
+    stored lines.
     """
     root = output_path or storage.new_run_dir(spark, "readings_quarantine")
     labelled = Q.quarantine_labels(common.raw_readings(spark, data_dir),
                                    common.raw_registry(spark, data_dir))
-    stored = storage.materialized(labelled, "readings_quarantine")
-    files.write_parquet(stored.where("is_clean").drop("reason", "is_clean"), f"{root}/readings")
-    files.write_parquet(stored.where("NOT is_clean").drop("is_clean"), f"{root}/quarantine")
+    files.write_parquet(labelled, f"{root}/lines", partition_by=["is_clean"])
+    stored = spark.read.schema(labelled.schema).parquet(f"{root}/lines")
     counts = stored.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
     files.write_parquet(counts, f"{root}/reason_counts")
-    good = spark.read.parquet(f"{root}/readings").select(
-        "source_file_name", "line_no", F.lit(None).cast("string").alias("reason"),
-        F.lit(True).alias("is_clean"))
-    bad = spark.read.parquet(f"{root}/quarantine").select(
-        "source_file_name", "line_no", "reason", F.lit(False).alias("is_clean"))
-    return good.unionByName(bad)
+    return stored.select("source_file_name", "line_no", "reason", "is_clean")
 
 
 READINGS_QUARANTINE_SQL = f"""
@@ -235,35 +229,21 @@ FROM r WHERE aest_time IS NOT NULL AND kwh IS NOT NULL
 GROUP BY ALL HAVING bool_or(v) AND bool_or(NOT v)"""
 
 
+def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.candidates(common.raw_readings(spark, data_dir),
+                        M.file_arrivals(common.landing(spark, data_dir)))
+
+
 def readings_upsert_latest(spark: SparkSession, data_dir: str,
-                           batches: int = 1) -> DataFrame:
-    """One current reading per site and time, later-arriving files winning.
+                           output_path: str | None = None) -> DataFrame:
+    """Merge the landed files into the stored table of current readings and return it.
 
-    Files are merged in arrival order in ``batches`` groups; each merge cuts
-    the lineage with a table in the shared folder.  Any number of
-    batches gives the same table.
+    There is one reading per site and time, later-arriving files winning.  The table
+    under ``output_path`` may hold earlier merges; files merged before change nothing.
     """
-    readings = common.raw_readings(spark, data_dir)
-    arrivals = M.file_arrivals(common.landing(spark, data_dir))
-    rows = M.candidates(readings, arrivals)
-    if batches <= 1:
-        return M.published(M.merge_latest(rows.limit(0), rows))
-    # Files are spread over batches by arrival order, ranked on the small
-    # per-file table without gathering it into one task.
-    per_file = (rows.select("source_file_name", "_rank.late", "_rank.arrival").distinct()
-                .withColumn("_key", F.struct("late", "arrival", "source_file_name")))
-    ranked = global_rank(per_file, "_key", "_pos", descending=False)
-    # The file count is one row, so broadcasting it is bounded.
-    n_files = per_file.agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
-    batch = (F.floor((F.col("_pos") - 1) * batches / F.col("_n")) + 1).cast("int")
-    order = (ranked.withColumn("_one", F.lit(1)).join(F.broadcast(n_files), "_one")
-             .select("source_file_name", batch.alias("_batch")))
-    tagged = rows.join(order, "source_file_name")
-    current = rows.limit(0)
-    for b in range(1, batches + 1):
-        current = M.merge_latest(current, tagged.where(F.col("_batch") == b).drop("_batch"))
-        current = storage.materialized(current, "readings_upsert")
-    return M.published(current)
+    path = output_path or storage.new_run_dir(spark, "readings_upsert")
+    M.merge_into(spark, path, _candidates(spark, data_dir))
+    return M.current_readings(spark, path)
 
 
 READINGS_UPSERT_SQL = f"""
@@ -280,6 +260,29 @@ FROM r LEFT JOIN a USING (source_file_name)
 WHERE aest_time IS NOT NULL GROUP BY ALL"""
 
 
+def monthly_energy_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each delivered file changed its site's monthly energy."""
+    return M.monthly_revisions(_candidates(spark, data_dir))
+
+
+MONTHLY_REVISIONS_SQL = f"""
+WITH a AS (SELECT source_file_name, min(arrived_at) AS arrival FROM landing_files GROUP BY ALL)
+, r AS (SELECT {SITE_ID} AS nmi_id, {PARSED_TIME} AS aest_time, {CANONICAL_KWH} AS q,
+               source_file_name, line_no FROM meter_readings)
+, f AS (SELECT nmi_id, aest_time, source_file_name, arrival, arg_max_null(q, line_no) AS q
+        FROM r LEFT JOIN a USING (source_file_name) WHERE aest_time IS NOT NULL GROUP BY ALL)
+, p AS (SELECT *, lag(q) OVER w AS before, row_number() OVER w AS i FROM f
+        WINDOW w AS (PARTITION BY nmi_id, aest_time ORDER BY arrival NULLS LAST, source_file_name))
+, m AS (SELECT nmi_id, CAST(date_trunc('month', aest_time) AS DATE) AS month, source_file_name, arrival,
+               sum(CAST(coalesce(q, 0) AS DECIMAL(28,12)) - CAST(coalesce(before, 0) AS DECIMAL(28,12))) AS d,
+               count(*) FILTER (WHERE i = 1) AS added,
+               count(*) FILTER (WHERE i > 1 AND q IS DISTINCT FROM before) AS changed
+        FROM p GROUP BY ALL)
+SELECT nmi_id, month, source_file_name, CAST(row_number() OVER w AS INTEGER) AS revision,
+       CAST(sum(d) OVER w AS DOUBLE) AS energy_kwh, added, changed
+FROM m WINDOW w AS (PARTITION BY nmi_id, month ORDER BY arrival NULLS LAST, source_file_name)"""
+
+
 def canonical_kwh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed line in kWh under the canonical unit rule."""
     return R.canonical_kwh_rows(common.raw_readings(spark, data_dir))

@@ -24,6 +24,8 @@ CASES = [
     (E.off_grid_readings, E.OFF_GRID_SQL),
     (E.anomalous_days, E.ANOMALOUS_DAYS_SQL),
     (E.value_outliers_mad, E.VALUE_OUTLIERS_SQL),
+    (E.coincident_peak_contribution, E.COINCIDENT_PEAK_SQL),
+    (E.weather_normalised_load, E.WEATHER_NORMALISED_SQL),
 ]
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterflow.functions.timestamps import epoch_roundtrip, epoch_seconds
-from meterflow.operators import models, profiles, series, similarity
+from meterflow.operators import energy, models, profiles, series, similarity
 
 READINGS = "nmi_id string, aest_time timestamp_ntz, kwh double"
 
@@ -96,3 +96,20 @@ def test_similar_pairs_find_close_shapes_among_few_candidates(spark):
                 if sum(x * y for x, y in zip(a[1], b[1]))
                 >= 0.95 * sum(x * x for x in a[1]) ** .5 * sum(y * y for y in b[1]) ** .5}
     assert got <= expected and len(got) >= 0.97 * len(expected) > 0
+
+
+def test_weather_effect_is_taken_off(spark):
+    """A site that uses 100 kWh a day, 5 more per degree of heating and 2 more per degree of cooling."""
+    temps = [12.0, 15.0, 18.0, 21.0, 24.0, 30.0]
+    days = [(date(2024, 1, 1) + timedelta(days=i), t) for i, t in enumerate(temps)]
+    daily = spark.createDataFrame(
+        [("A", d, 100 + 5 * max(18 - t, 0) + 2 * max(t - 18, 0)) for d, t in days]
+        + [("A", date(2024, 2, 1), 110.0)], "nmi_id string, reading_date date, energy_kwh double")
+    resolved = spark.createDataFrame([("A", "NSW")], "Nmi string, State string")
+    weather = spark.createDataFrame(
+        [(1, "NSW", datetime(d.year, d.month, d.day, h), t) for d, t in days for h in (3, 9)],
+        "station_id long, state string, observed_at timestamp_ntz, air_temp double")
+    got = {r.reading_date: r.normalised_kwh
+           for r in energy.weather_normalised(daily, resolved, weather).collect()}
+    assert got.pop(date(2024, 2, 1)) is None
+    assert len(got) == 6 and all(abs(v - 100) < 1e-6 for v in got.values())

@@ -17,6 +17,7 @@ CASES = [
     (P.state_hourly_profile, P.STATE_HOURLY_PROFILE_SQL),
     (J.operating_hours, P.OPERATING_HOURS_SQL),
     (P.operating_hours_by_weekday, P.OPERATING_HOURS_BY_WEEKDAY_SQL),
+    (P.holiday_adjusted_operating_hours, P.HOLIDAY_ADJUSTED_HOURS_SQL),
     (P.daily_operating_window, P.DAILY_OPERATING_WINDOW_SQL),
 ]
 

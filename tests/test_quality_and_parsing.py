@@ -1,9 +1,12 @@
 import pytest
+from pyspark.sql import functions as F
 
+from meterflow.operators import merge as M
+from meterflow.plans import common
 from meterflow.plans import parsing_reports as PR
 from meterflow.plans import quality_reports as Q
 
-from compare import assert_same
+from compare import assert_rows_close, assert_same
 
 CASES = [
     (Q.file_quality_report, Q.FILE_QUALITY_SQL),
@@ -20,6 +23,7 @@ CASES = [
     (Q.late_arriving_files, Q.LATE_FILES_SQL),
     (Q.redelivery_diff, Q.REDELIVERY_DIFF_SQL),
     (Q.readings_upsert_latest, Q.READINGS_UPSERT_SQL),
+    (Q.monthly_energy_revisions, Q.MONTHLY_REVISIONS_SQL),
     (Q.canonical_kwh, Q.CANONICAL_KWH_SQL),
     (PR.parse_mixed_timestamps, PR.PARSE_MIXED_SQL),
     (PR.parse_timestamp, PR.PARSE_TIMESTAMP_SQL),
@@ -38,17 +42,18 @@ def test_report_matches_sql(spark, odd, query, sql):
     assert_same(query(spark, odd), odd, sql)
 
 
-def test_upsert_in_batches_equals_all_at_once(spark, odd):
-    once = sorted(Q.readings_upsert_latest(spark, odd).collect())
-    staged = sorted(Q.readings_upsert_latest(spark, odd, batches=3).collect())
-    assert once == staged
+def test_merging_files_in_turn_equals_all_at_once(spark, odd, scratch_dir):
+    """Files go into the stored table in three parts, the first one twice."""
+    rows = M.candidates(common.raw_readings(spark, odd), M.file_arrivals(common.landing(spark, odd)))
+    for part in (0, 1, 2, 0):
+        M.merge_into(spark, scratch_dir, rows.where(F.crc32("source_file_name") % 3 == part))
+    once = sorted(Q.readings_upsert_latest(spark, odd).collect(), key=repr)
+    assert sorted(M.current_readings(spark, scratch_dir).collect(), key=repr) == once
 
 
-def test_remerge_changes_nothing(spark, odd):
-    from meterflow.operators import merge as M
-    from meterflow.plans import common
-    rows = M.candidates(common.raw_readings(spark, odd),
-                        M.file_arrivals(common.landing(spark, odd)))
-    once = M.merge_latest(rows.limit(0), rows)
-    twice = M.merge_latest(once, rows)
-    assert sorted(M.published(once).collect()) == sorted(M.published(twice).collect())
+def test_last_revisions_are_the_current_energy(spark, odd):
+    revisions = Q.monthly_energy_revisions(spark, odd)
+    last = revisions.groupBy("nmi_id", "month").agg(F.max_by("energy_kwh", "revision").alias("kwh"))
+    current = (Q.readings_upsert_latest(spark, odd).groupBy("nmi_id", F.trunc("aest_time", "month"))
+               .agg(F.coalesce(F.sum("quantity_kwh"), F.lit(0.0))))
+    assert_rows_close([tuple(r) for r in last.collect()], [tuple(r) for r in current.collect()])
