@@ -24,16 +24,17 @@ def profile_from_readings(readings: DataFrame, registry: DataFrame) -> DataFrame
 
 
 def run_profile_job(spark: SparkSession, readings_path: str, registry_path: str,
-                    output_path: str, csv_path: str | None = None) -> DataFrame:
+                    output_path: str, csv_path: str | None = None,
+                    file_format: str = "csv") -> DataFrame:
     """Run the profile job over files and store the profile.
 
-    Reads every reading CSV under ``readings_path`` with the fixed reading
-    schema, tagging each row with its file URI, and the registry CSV at
+    Reads every reading file (CSV unless ``file_format`` says otherwise) under
+    ``readings_path`` with the fixed reading schema, tagging each row with its file URI, and the registry CSV at
     ``registry_path`` with its fixed schema.  Writes the profile as Parquet
     at ``output_path``, replacing what was there, and, when ``csv_path`` is
     given, also as one CSV file with a header.  Returns the stored profile.
     """
-    readings = files.read_reading_files(spark, readings_path)
+    readings = files.read_reading_files(spark, readings_path, file_format)
     registry = files.read_registry_file(spark, registry_path)
     profile = P.hourly_median(
         readings.transform(R.with_reading_time).transform(R.with_job_units).transform(R.with_hour),

@@ -79,34 +79,43 @@ def hourly_profile_stream(spark: SparkSession, landing_dir: str, registry: DataF
                           stop_after_batches: int | None = None) -> None:
     """Keep the hourly median profile current while reading files land.
 
-    Each micro-batch is reduced to counts per (hour, site, value) and
-    written under ``state_path`` in a folder named by its batch id; a
-    replayed batch overwrites its own folder, so nothing is counted twice.
-    The complete profile is then recomputed from all counts (an exact
-    weighted median) and published to ``profile_path``.  No reading is
-    dropped for being late.
+    Each micro-batch is reduced to counts per (hour, site, value) and added to the counts
+    of the batch before; the sum is stored under ``state_path`` in a folder named by the
+    batch id, so a batch reads one compacted table and a replayed one overwrites only
+    its own.  The complete profile (an exact weighted median) goes to a folder of
+    its own under ``profile_path``, so readers of :func:`latest_profile` never see a
+    half-written one.  No reading is dropped for being late.
     """
     stream = reading_stream(spark, landing_dir, max_files_per_trigger)
     timed = R.where_present(R.job_readings(stream), "hour")
+    keys = ["hour", "nmi_id", "quantity_kwh"]
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        counts = (batch.groupBy("hour", "nmi_id", "quantity_kwh")
-                  .agg(F.count(F.lit(1)).alias("n")))
-        counts.write.mode("overwrite").parquet(f"{state_path}/batch_id={batch_id}")
-        profile_from_counts(spark.read.parquet(state_path), registry).write.mode("overwrite").parquet(
-            profile_path)
+        session = batch.sparkSession
+        counts = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+        if batch_id:
+            counts = (counts.unionByName(session.read.parquet(f"{state_path}/batch={batch_id - 1}"))
+                      .groupBy(*keys).agg(F.sum("n").alias("n")))
+        counts.write.mode("overwrite").parquet(f"{state_path}/batch={batch_id}")
+        profile = profile_from_counts(session.read.parquet(f"{state_path}/batch={batch_id}"), registry)
+        profile.write.mode("overwrite").parquet(f"{profile_path}/batch={batch_id}")
 
     writer = (timed.writeStream.foreachBatch(publish)
               .option("checkpointLocation", checkpoint_path))
     _run(writer, True, stop_after_batches)
 
 
+def latest_profile(spark: SparkSession, profile_path: str) -> DataFrame:
+    """The profile that :func:`hourly_profile_stream` published last."""
+    published = spark.read.parquet(profile_path)
+    last = published.agg(F.max("batch").alias("batch"))
+    return published.join(last, "batch").drop("batch")
+
+
 def profile_from_counts(counts: DataFrame, registry: DataFrame) -> DataFrame:
     """Hourly median profile from (hour, site, value, count) rows."""
-    keys = ["hour", "nmi_id"]
-    per_value = counts.groupBy(*keys, "quantity_kwh").agg(F.sum("n").alias("n"))
     nn = F.when(F.col("quantity_kwh").isNotNull(), F.col("n"))
-    profile = (per_value.groupBy(*keys)
+    profile = (counts.groupBy("hour", "nmi_id")
                .agg(F.percentile("quantity_kwh", 0.5, nn).alias(P.PROFILE_VALUE)))
     return (P.with_states(profile, registry)
             .select("hour", "nmi_id", "State", P.PROFILE_VALUE))

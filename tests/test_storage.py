@@ -2,7 +2,9 @@
 
 from urllib.parse import urlparse
 
-from meterflow.sources import storage
+import pytest
+
+from meterflow.sources import files, storage
 
 
 def _local_path(uri: str) -> str:
@@ -19,3 +21,20 @@ def test_materialized_round_trip(spark):
     assert all(_local_path(f).startswith(_local_path(root)) for f in paths)
     # Each call writes to a fresh folder of its own.
     assert not set(first.inputFiles()) & set(second.inputFiles())
+
+
+def test_reading_files_of_every_format(spark, scratch_dir):
+    rows = [("2024-01-01 00:00:00", 1.5, " kWh"), ("", None, ""), (None, 2.0, "Mwh")]
+    lines = spark.createDataFrame(rows, files.READING_FILE).coalesce(1)
+    folders = {f: f"{scratch_dir}/{f}" for f in files.READING_FORMATS}
+    for file_format, folder in folders.items():
+        (lines.write.format(file_format).option("header", True)
+         .option("ignoreLeadingWhiteSpace", False).save(folder))
+    got = files.read_mixed_reading_files(spark, folders).drop("source_file_name", "nmi_id").collect()
+    want = [rows[0], (None, None, None), rows[2]] * 3
+    assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, want))
+
+
+def test_unknown_reading_format_is_refused(spark, scratch_dir):
+    with pytest.raises(ValueError, match="avro"):
+        files.read_reading_files(spark, scratch_dir, "avro")
