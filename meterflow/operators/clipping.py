@@ -1,45 +1,34 @@
-"""Iterative three-sigma clipping per group, as distributed rounds.
-
-Per group the clip starts with every value; each round computes the mean and
-the population standard deviation ``s`` of the kept values and removes every
-kept value with ``|x - mean| > sigmas * s``; a group stops at the first round
-that removes nothing.  Because each round keeps the values inside
-``[mean - sigmas*s, mean + sigmas*s]`` of those already kept, the kept set of
-a group is always an interval ``[lo, hi]`` of its values.  So the state of a
-group is a handful of numbers, and no group is ever gathered in one task:
-
-* the values are first counted per (group, value), which collapses repeated
-  values map-side and is shuffled on the value too, so a hot group spreads
-  over many tasks;
-* each round is two aggregations of those counts joined to the per-group
-  state (one row per group): the two-pass variance around the round's mean,
-  then the removed count, the new interval and the next round's mean;
-* the counts and each round's state are written once as Parquet tables in
-  a fresh folder under the shared job folder and read back, which cuts the
-  lineage without computing anything twice; two numbers (the groups judged
-  and those still clipping) tell the Spark driver whether another round is
-  needed.  Rounds stop only when every group has converged; there is no
-  round limit;
-* when the groups still clipping are at most half of those the counts table
-  holds, the counts are rewritten to just those groups' kept intervals, so a
-  long tail of slowly converging groups does not rescan all the data every
-  round.
+"""Iterative three-sigma clipping per group, one shuffle for all rounds.
+
+Each round computes the mean and the population standard deviation ``s`` of the kept
+values and removes every kept value with ``|x - mean| > sigmas * s``; a group stops at
+the first round that removes nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from meterflow.sources import storage
+_RESULT = [T.StructField("rounds", T.IntegerType()), T.StructField("kept", T.LongType()),
+           T.StructField("removed", T.LongType()), T.StructField("mean", T.DoubleType()),
+           T.StructField("std", T.DoubleType())]
 
 
-def _written(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` (a fresh folder) and read it back."""
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+def _clip(values: np.ndarray, sigmas: float) -> tuple[int, int, int, float, float]:
+    kept, rounds = np.sort(values), 0
+    while True:
+        rounds += 1
+        mean, std = kept.mean(), kept.std()
+        inside = np.abs(kept - mean) <= sigmas * std
+        if inside.all():
+            return rounds, len(kept), len(values) - len(kept), mean, std
+        kept = kept[inside]
 
 
 def sigma_clip(df: DataFrame, keys: Sequence[str], value: str,
@@ -48,76 +37,24 @@ def sigma_clip(df: DataFrame, keys: Sequence[str], value: str,
 
     Returns ``keys`` plus ``rounds`` (rounds run, the last one removing
     nothing), ``kept``, ``removed``, ``mean`` and ``std`` (population) of the
-    kept values at the end.  NULL values are ignored.
+    kept values at the end.  NULL values are ignored.  A group's values are held in
+    one task, so use keys whose groups are bounded.
     """
-    keys = list(keys)
-    run = storage.new_run_dir(df.sparkSession, "sigma_clip")
-    counts = _written(df.where(F.col(value).isNotNull())
-                        .groupBy(*keys, F.col(value).alias("v"))
-                        .agg(F.count(F.lit(1)).alias("n")), f"{run}/counts")
-    start = counts.groupBy(*keys).agg(
-        F.min("v").alias("lo"), F.max("v").alias("hi"),
-        F.sum("n").alias("total"),
-        (F.sum(F.col("n") * F.col("v")) / F.sum("n")).alias("mean"))
-    active = start.withColumn("rounds", F.lit(0))
-    covered = None  # groups held by the current counts table, known after round 1
-    finished: list[DataFrame] = []
-    k = [F.col(c) for c in keys]
+    rows = df.where(F.col(value).isNotNull()).select(*keys, value)
+    schema = T.StructType([*rows.select(*keys).schema.fields, *_RESULT])
 
-    while True:
-        round_no = len(finished) + 1
-        kept = (counts.join(active.select(*keys, "lo", "hi", "mean"), keys)
-                      .where(F.col("v").between(F.col("lo"), F.col("hi"))))
-        spread = kept.groupBy(*keys).agg(
-            F.sqrt(F.sum(F.col("n") * (F.col("v") - F.col("mean")) ** 2) / F.sum("n")).alias("std"))
-        judged = kept.join(spread, keys)
-        inside = F.abs(F.col("v") - F.col("mean")) <= F.lit(sigmas) * F.col("std")
-        outcome = judged.groupBy(*keys).agg(
-            F.sum(F.when(~inside, F.col("n"))).alias("removed_now"),
-            F.min(F.when(inside, F.col("v"))).alias("new_lo"),
-            F.max(F.when(inside, F.col("v"))).alias("new_hi"),
-            F.sum(F.when(inside, F.col("n"))).alias("kept_n"),
-            F.sum(F.when(inside, F.col("n") * F.col("v"))).alias("kept_sum"),
-            F.first("std").alias("std"))
-        step = _written(active.join(outcome, keys).select(
-            *k, "total", "mean", "std", "kept_n",
-            (F.col("rounds") + 1).alias("rounds"),
-            F.coalesce(F.col("removed_now"), F.lit(0)).alias("removed_now"),
-            "new_lo", "new_hi", (F.col("kept_sum") / F.col("kept_n")).alias("next_mean")),
-            f"{run}/round-{round_no}")
-        done = step.where(F.col("removed_now") == 0)
-        finished.append(done.select(
-            *k, F.col("rounds").cast("int").alias("rounds"),
-            F.col("kept_n").cast("bigint").alias("kept"),
-            (F.col("total") - F.col("kept_n")).cast("bigint").alias("removed"),
-            "mean", "std"))
-        still = step.where(F.col("removed_now") > 0)
-        sizes = step.agg(F.count(F.lit(1)).alias("judged"),
-                         F.count(F.when(F.col("removed_now") > 0, 1)).alias("still")).first()
-        if sizes["still"] == 0:
-            break
-        if covered is None:
-            covered = sizes["judged"]
-        active = still.select(
-            *k, F.col("new_lo").alias("lo"), F.col("new_hi").alias("hi"), "total",
-            F.col("next_mean").alias("mean"), "rounds")
-        if 2 * sizes["still"] <= covered:
-            counts = _written(
-                counts.join(active.select(*keys, "lo", "hi"), keys)
-                      .where(F.col("v").between(F.col("lo"), F.col("hi")))
-                      .select(*k, "v", "n"),
-                f"{run}/counts-{round_no}")
-            covered = sizes["still"]
-
-    out = finished[0]
-    for part in finished[1:]:
-        out = out.unionByName(part)
-    return out
+    def clip_group(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame([(*key, *_clip(group[value].to_numpy(), sigmas))], columns=schema.names)
+
+    return rows.groupBy(*keys).applyInPandas(clip_group, schema)
 
 
 def iterative_sigma_clip(clean: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Clip each site's readings per hour of day (see :func:`sigma_clip`).
 
+    Clean readings hold one value per site and time, so a group has at most some 4,400 a
+    year for a 5-minute meter.
+
     Columns: ``nmi_id, hour, rounds, kept, removed, mean_kwh, std_kwh``.
     """
     rows = clean.select("nmi_id", F.hour("aest_time").alias("hour"), "kwh")

@@ -1,15 +1,16 @@
 """Per-site time series: next readings, gap filling, resampling and runs.
 
-Every order-dependent step goes through :mod:`meterflow.operators.sequences`,
+Order-dependent steps over raw lines go through :mod:`meterflow.operators.sequences`,
 which splits each site's sequence into days so that a site with a very large
-share of the readings is still spread over many tasks.  Generated slots are
+share of the readings is still spread over many tasks.  Clean readings hold one row per
+site and time, some 105,000 a year at most, so a plain window per site does.  Generated slots are
 made per reading (``sequence`` + ``explode``), so their work is spread the
 same way.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meterflow.functions.timestamps import epoch_seconds, from_epoch_seconds
@@ -17,6 +18,11 @@ from meterflow.operators.readings import with_site_step
 from meterflow.operators.sequences import chunked_next, chunked_running, line_block
 
 
+def _in_time_order() -> WindowSpec:
+    """Window over the clean readings of each site."""
+    return Window.partitionBy("nmi_id").orderBy("aest_time")
+
+
 def _step_interval(step_minutes: Column, k: Column | int = 1) -> Column:
     """``k`` metering steps as a day-time interval."""
     kk = F.lit(k) if isinstance(k, int) else k
@@ -130,8 +136,7 @@ def interpolate_gaps_linear(clean_step: DataFrame) -> DataFrame:
     As in :func:`gap_fill`, one ``explode`` of ``k = 0 .. k_max`` per reading
     gives the reading itself and its interpolated slots.
     """
-    df = clean_step.withColumn("_day", F.to_date("aest_time"))
-    nxt = chunked_next(df, ["nmi_id"], "_day", ["aest_time"], ["kwh"])
+    nxt = clean_step.withColumn("_next", F.lead(F.struct("aest_time", "kwh")).over(_in_time_order()))
     t0, t1 = epoch_seconds("aest_time"), epoch_seconds("_next.aest_time")
     k_max = F.when(F.col("_next").isNotNull() & ((t1 - t0) > F.col("step") * 60),
                    _slots_before(t1 - t0, F.col("step"))).otherwise(F.lit(0))
@@ -150,8 +155,7 @@ def interpolate_gaps_linear(clean_step: DataFrame) -> DataFrame:
 
 def gap_runs(clean_step: DataFrame) -> DataFrame:
     """Runs of missing slots between consecutive readings of each site."""
-    df = clean_step.withColumn("_day", F.to_date("aest_time"))
-    nxt = chunked_next(df, ["nmi_id"], "_day", ["aest_time"], [])
+    nxt = clean_step.withColumn("_next", F.lead(F.struct("aest_time")).over(_in_time_order()))
     diff = epoch_seconds("_next.aest_time") - epoch_seconds("aest_time")
     gaps = nxt.where(F.col("_next").isNotNull() & (diff > F.col("step") * 60))
     return gaps.select("nmi_id",
@@ -167,9 +171,7 @@ def outage_periods(clean: DataFrame, min_readings: int = 4) -> DataFrame:
     identified by the number of non-zero readings before it, a running count
     along each site's time order.
     """
-    df = (clean.withColumn("_day", F.to_date("aest_time"))
-          .withColumn("_nz", (F.col("kwh") != 0).cast("int")))
-    runs = chunked_running(df, ["nmi_id"], "_day", ["aest_time"], "_nz", "sum", "_run")
+    runs = clean.withColumn("_run", F.count_if(F.col("kwh") != 0).over(_in_time_order()))
     zeros = runs.where(F.col("kwh") == 0)
     g = zeros.groupBy("nmi_id", "_run").agg(F.min("aest_time").alias("first_time"),
                                             F.max("aest_time").alias("last_time"),
