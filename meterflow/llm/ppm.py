@@ -1,17 +1,19 @@
 """Language-model scores by prediction by partial matching over bytes.
 
-The model is a trie of byte contexts, two bytes deep, with the counts of what
-followed.  A byte not seen after a context is predicted from the next shorter
-one: an escape, whose probability is estimated from the number of different
-bytes seen, and whose shorter context excludes all bytes that the longer one
-would have predicted.  Two bytes of context bound the trie at 2^24 counts, so it
-can be broadcast however large the corpus.
+Each byte is predicted from the five before it.  A byte not seen after that
+context is predicted from the next shorter one: an escape, whose probability is
+estimated from the number of different bytes seen, and whose shorter context
+excludes all bytes that the longer one would have predicted.
+
+What followed each context is counted in a distributed table that grows with the
+corpus.  There every run of six bytes in the texts to score gets its probability
+once.  Common runs are broadcast; as each has a fixed least share of all bytes,
+their number is bounded whatever the corpus.  All other runs are joined by key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,102 +21,135 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.llm.batches import map_rows, text_rows
+from meterflow.sources.storage import materialized
 
+#: Bytes of context.
+DEPTH = 5
 #: Fills the context before a text and ends it; never part of UTF-8.
 EDGE = 0xFF
+#: Runs with at least this share of all bytes are broadcast: 10 million at most.
+COMMON = 1e-7
+_FLUSH = 1 << 23
+#: About so many runs are given their probabilities in one call.
+_AT_ONCE = 1 << 14
 
 
-@dataclass(frozen=True)
-class ByteModel:
-    """Log10 probabilities of the next byte: a row per known context, and each context's row."""
+def runs(text: bytes) -> np.ndarray:
+    """Each byte of a text, and its end, as one number with the five bytes before it."""
+    data = np.frombuffer(bytes([EDGE]) * DEPTH + text + bytes([EDGE]), np.uint8)
+    code = np.zeros(len(text) + 1, np.int64)
+    for i in range(DEPTH + 1):
+        code <<= 8
+        code |= data[i:i + len(code)]
+    return code
 
-    row: np.ndarray
-    log_p: np.ndarray
 
-    def score(self, text: bytes) -> float:
-        """Log10 probability of a whole text and its end."""
-        context, following = contexts(text)
-        return float(self.log_p[self.row[context], following].sum(dtype=np.float64))
+def count_runs(docs: DataFrame) -> DataFrame:
+    """How often each run occurs in the texts, in parts: a ``run`` can have several rows."""
+    schema = pa.schema([("run", pa.int64()), ("n", pa.int64())])
 
-
-def contexts(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The two-byte context of each byte of a text and of its end, and that byte."""
-    data = np.frombuffer(bytes([EDGE, EDGE]) + text + bytes([EDGE]), np.uint8)
-    return (data[:-2].astype(np.int32) << 8) | data[1:-1], data[2:]
-
-
-def _predict(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """Next-byte probabilities of each context, a row of ``counts`` each.
-
-    ``shorter`` has those of its next shorter context.  Bytes seen here are
-    excluded there, so the escape's share goes to the other bytes alone.
-    """
-    seen = counts > 0
-    total, kinds = counts.sum(1, keepdims=True), seen.sum(1, keepdims=True)
-    left = np.where(seen, 0.0, shorter)
-    rest = left.sum(1, keepdims=True)
-    escape = np.where(rest > 0, np.where(total > 0, kinds / np.maximum(total + kinds, 1), 1), 0)
-    return ((1 - escape) * counts / np.maximum(total, 1)
-            + escape * left / np.where(rest > 0, rest, 1))
-
-
-def model_of(context: np.ndarray, following: np.ndarray, n: np.ndarray) -> ByteModel:
-    """The model of counts ``n`` of each two-byte context and the byte after it."""
-    one = np.zeros((256, 256), np.int64)
-    np.add.at(one, (context & 255, following), n)
-    none = _predict(one.sum(0, keepdims=True), np.full((1, 256), 1 / 256))
-    short = _predict(one, none)
-    known, at = np.unique(context, return_inverse=True)
-    row = np.arange(1 << 16, dtype=np.int32) & 255
-    row[known] = 256 + np.arange(len(known))
-    log_p = np.empty((256 + len(known), 256), np.float32)
-    log_p[:256] = np.log10(short)
-    order = np.argsort(at, kind="stable")
-    for start in range(0, len(known), 4096):
-        stop = min(len(known), start + 4096)
-        own = order[slice(*np.searchsorted(at[order], (start, stop)))]
-        counts = np.zeros((stop - start, 256), np.int64)
-        counts[at[own] - start, following[own]] = n[own]
-        log_p[256 + start:256 + stop] = np.log10(_predict(counts, short[known[start:stop] & 255]))
-    return ByteModel(row, log_p)
-
-
-def train(docs: DataFrame) -> ByteModel:
-    """The byte model of all texts of ``docs`` (null counts as empty)."""
-    schema = pa.schema([("code", pa.int32()), ("n", pa.int64())])
-
-    def flush(counts: np.ndarray) -> pa.RecordBatch:
-        seen = np.flatnonzero(counts)
+    def flush(waiting: list[np.ndarray]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
-            [pa.array(seen, pa.int32()), pa.array(counts[seen], pa.int64())], schema=schema)
+            [*map(pa.array, np.unique(np.concatenate(waiting), return_counts=True))], schema=schema)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, size = np.zeros(1 << 24, np.uint32), 0
+        waiting, size = [], 0
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                context, following = contexts(text or b"")
-                if size + len(following) >= 1 << 32:
-                    yield flush(counts)
-                    counts[:], size = 0, 0
-                np.add.at(counts, (context << 8) | following, np.uint32(1))
-                size += len(following)
-        if size:
-            yield flush(counts)
-
-    counts = (text_rows(docs).mapInArrow(count, "code int, n long")
-              .groupBy("code").agg(F.sum("n").alias("n")).toPandas())
-    code = counts["code"].to_numpy(np.int32)
-    return model_of(code >> 8, code & 255, counts["n"].to_numpy(np.int64))
-
-
-def model_scores(docs: DataFrame, model: ByteModel) -> DataFrame:
-    """``doc_id`` and ``score``, the model's log10 probability of each whole text.
-
-    ``docs`` has ``doc_id`` and ``text``; a null text counts as empty, whose
-    probability is that of ending at once.  A model without training texts gives
-    every byte the same probability.
+                waiting.append(runs(text or b""))
+                size += len(waiting[-1])
+                if size >= _FLUSH:
+                    yield flush(waiting)
+                    waiting, size = [], 0
+        if waiting:
+            yield flush(waiting)
+
+    return text_rows(docs).mapInArrow(count, "run long, n long")
+
+
+def predict(run: np.ndarray, n: np.ndarray, depths: Iterable[int],
+            shorter: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
+    """The probability of each run's last byte after contexts of growing ``depths``.
+
+    ``run`` has all runs that share a context of the first depth, and ``n`` how often
+    training has each.  ``shorter`` has, for the context one byte shorter than that: the
+    byte's probability, how often it followed, and how often any byte or an escape did.
+    The same three are returned for the last depth.
+    """
+    p, followed, size = shorter
+    for depth in depths:
+        _, first, at = np.unique(run & ((1 << 8 * depth + 8) - 1), return_index=True,
+                                 return_inverse=True)
+        _, context = np.unique((run[first] >> 8) & ((1 << 8 * depth) - 1), return_inverse=True)
+        count = np.bincount(at, n)
+        seen = count > 0
+        kinds = np.bincount(context, seen)
+        escapes = np.where(kinds < 256, kinds, 0)
+        total = np.bincount(context, count) + escapes
+        excluded = np.bincount(context, seen * followed[first])
+        own = context[at]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            escaped = escapes[own] / total[own] * p * size / (size - excluded[own])
+            p = np.where(count[at] > 0, count[at] / total[own], np.where(total[own] > 0, escaped, p))
+        followed, size = count[at], total[own]
+    return p, followed, size
+
+
+def run_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
+    """Each ``run`` in the texts of ``docs``, its number of ``uses`` there and its ``log_p``."""
+    none = F.lit(0).cast("long")
+    counts = materialized(
+        count_runs(training).select("run", "n", none.alias("uses"))
+        .unionAll(count_runs(docs).select("run", none, "n"))
+        .groupBy("run").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses")), "byte_contexts")
+    short = (counts.groupBy(F.col("run").bitwiseAND((1 << 24) - 1).alias("run"))
+             .agg(F.sum("n").alias("n")).toPandas().sort_values("run"))
+    known = short["run"].to_numpy(np.int64)
+    ones = np.ones(len(known))
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (known, predict(known, short["n"].to_numpy(np.int64), range(3), (ones / 256, ones, ones * 256))))
+
+    def deepen(table: pa.Table) -> pa.Table:
+        known, shorter = shared.value
+        run, n = (table[c].to_numpy() for c in ("run", "n"))
+        at = np.searchsorted(known, run & ((1 << 24) - 1))
+        p, _, _ = predict(run, n, range(3, DEPTH + 1), tuple(x[at] for x in shorter))
+        return pa.table({"run": table["run"], "uses": table["uses"], "log_p": np.log10(p)})
+
+    context = F.shiftright("run", 8).bitwiseAND((1 << 24) - 1)
+    parts = counts.count() // _AT_ONCE + 1
+    return (counts.groupBy(F.pmod(F.xxhash64(context), F.lit(parts)))
+            .applyInArrow(deepen, "run long, uses long, log_p double"))
+
+
+def model_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
+    """``doc_id`` and ``score``, the log10 probability of each whole text after ``training``.
+
+    Both tables have ``text``, ``docs`` also ``doc_id`` (unique); a null text counts as
+    empty, whose probability is that of ending at once.  Without training texts every
+    byte has the same probability.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    return map_rows(text_rows(docs, "doc_id"),
-                    lambda ids, texts: ((i, shared.value.score(t or b"")) for i, t in zip(ids, texts)),
-                    "doc_id long, score double")
+    scores = materialized(run_scores(docs, training), "byte_contexts")
+    least = COMMON * (scores.agg(F.sum("uses")).first()[0] or 0)
+    often = scores.where(F.col("uses") >= least).select("run", "log_p").toPandas().sort_values("run")
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (often["run"].to_numpy(np.int64), often["log_p"].to_numpy(np.float64)))
+
+    def score(ids: list, texts: list):
+        known, logs = shared.value
+        for doc_id, text in zip(ids, texts):
+            own = np.sort(runs(text or b""))
+            at = np.minimum(np.searchsorted(known, own), len(known) - 1)
+            found = known[at] == own if len(known) else np.zeros(len(own), bool)
+            rest, n = np.unique(own[~found], return_counts=True)
+            yield doc_id, float(logs[at[found]].sum()), rest, n
+
+    scored = materialized(map_rows(text_rows(docs, "doc_id"), score,
+                                   "doc_id long, common_sum double, rest array<long>, "
+                                   "n_rest array<long>"), "byte_contexts")
+    rare = (scored.select(F.col("doc_id").alias("rare_id"), F.inline(F.arrays_zip("rest", "n_rest")))
+            .join(scores.where(F.col("uses") < least), F.col("rest") == F.col("run"))
+            .groupBy("rare_id").agg(F.sum(F.col("n_rest") * F.col("log_p")).alias("rare_sum")))
+    return (scored.join(rare, scored["doc_id"] == rare["rare_id"], "left")
+            .select("doc_id", (F.col("common_sum") + F.coalesce("rare_sum", F.lit(0.0)))
+                    .alias("score")))

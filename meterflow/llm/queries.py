@@ -80,7 +80,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     training = docs.where(fold(7) != 2)
     return (unigram_scores(docs, training)
-            .join(ppm.model_scores(docs, ppm.train(training)), "doc_id")
+            .join(ppm.model_scores(docs, training), "doc_id")
             .select("doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known",
                     "train_tokens", "base_score", "score"))
 
