@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterflow.llm.decontamination import benchmark_hits
 from meterflow.llm.language_id import UNKNOWN, identify, train
@@ -24,8 +25,14 @@ def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; those without any letter go."""
-    found = identify(docs, train(docs))
+    """Documents in a language that the labelled ones teach; those without any letter go.
+
+    Without any label there is no language to tell, and all texts with a letter stay.
+    """
+    model = train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify(docs, model)
     return _only(docs, found.where(f"lang_pred <> '{UNKNOWN}'"))
 
 

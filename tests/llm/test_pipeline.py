@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -22,3 +24,10 @@ def test_each_stage_takes_effect(spark, scratch_dir):
     assert got[0].decoded == rows[0][1] and got[5].decoded == rows[5][1].split("\n")[0]
     assert [name for name, _ in corpus_pipeline.STAGES] == [
         "language", "lines", "near_duplicates", "benchmark", "tokens"]
+
+
+def test_documents_without_language_labels_stay(spark, make_docs):
+    docs = make_docs([(1, "some words"), (2, "漢字"), (3, "12 ..."), (4, None)]).withColumn(
+        "lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2]
