@@ -11,7 +11,7 @@ from meterflow.llm.decontamination import benchmark_hits
 from meterflow.llm.language_id import identify, train
 from meterflow.llm.line_dedup import drop_repeated_lines
 from meterflow.llm.near_duplicates import near_duplicate_groups
-from meterflow.llm import licenses, ppm, quality_rules, toxic_words, url_filter
+from meterflow.llm import licenses, ppm, quality_rules, source_divergence, toxic_words, url_filter
 from meterflow.llm.sentencepiece_bpe import encode_documents
 from meterflow.llm.unigram import unigram_scores
 from meterflow.llm.warc import read_archives, train_dictionary, write_archives
@@ -138,3 +138,8 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence families that every document names."""
     docs = read_table(spark, data_dir, "documents")
     return licenses.find_licenses(docs, licenses.train(docs))
+
+
+def source_wording(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each source's wording differs from the other sources of its language."""
+    return source_divergence.audit(read_table(spark, data_dir, "documents"))
