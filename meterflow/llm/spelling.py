@@ -14,6 +14,7 @@ from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +23,8 @@ from meterflow.llm.batches import map_rows, text_rows
 from meterflow.sources.storage import materialized
 
 #: About so many words are numbered in one call.
-BUCKET = 1 << 15
-_FLUSH = 500_000
+BUCKET = 1 << 14
+_FLUSH = 200_000
 #: Runs of letters of Western European languages.
 LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
 
@@ -123,9 +124,8 @@ def spelling_keys(words: DataFrame) -> tuple[DataFrame, DataFrame]:
             repeat += bytes(size + 2)
             repeat += bytes(a == b for a, b in zip(word[-2::-1], word[::-1]))
         flags = {"whole": whole, "repeat": repeat}
-        return pa.table({c: pa.array(memoryview(x), pa.int64()) for c, x in
-                         zip(("prefix", "suffix", "id", "n"), columns)}
-                        | {c: pa.array(memoryview(x), pa.uint8()).cast(pa.bool_()) for c, x in flags.items()})
+        return pa.table({c: np.frombuffer(x, np.int64) for c, x in zip(("prefix", "suffix", "id", "n"), columns)}
+                        | {c: np.frombuffer(x, bool) for c, x in flags.items()})
 
     placed = map_rows(words.select("word", "n"), place, "bucket long, word string, n long")
     numbered = materialized(placed.groupBy("bucket").applyInArrow(

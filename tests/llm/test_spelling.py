@@ -26,7 +26,7 @@ def brute_force(words):
         yield word, form.get(word), root, n, len(near[word]), words.get(form.get(word))
 
 
-@pytest.mark.parametrize("bucket", [1 << 15, 64])
+@pytest.mark.parametrize("bucket", [1 << 14, 64])
 def test_variants_equal_comparison_of_all_pairs(make_docs, monkeypatch, bucket):
     monkeypatch.setattr(spelling, "BUCKET", bucket)
     draw = random.Random(11)
