@@ -11,7 +11,7 @@ from meterflow.llm.decontamination import benchmark_hits
 from meterflow.llm.language_id import identify, train
 from meterflow.llm.line_dedup import drop_repeated_lines
 from meterflow.llm.near_duplicates import near_duplicate_groups
-from meterflow.llm import licenses, ppm, quality_rules, source_divergence, toxic_words, url_filter
+from meterflow.llm import licenses, ppm, quality_rules, source_divergence, toxic_words, toxicity, url_filter
 from meterflow.llm.sentencepiece_bpe import encode_documents
 from meterflow.llm.unigram import unigram_scores
 from meterflow.llm.warc import read_archives, train_dictionary, write_archives
@@ -143,3 +143,12 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_wording(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each source's wording differs from the other sources of its language."""
     return source_divergence.audit(read_table(spark, data_dir, "documents"))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from the labels of four folds of five."""
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity.train(docs, read_table(spark, data_dir, "labels").where(fold(5) != 0))
+    return toxicity.toxicity(docs, model).select(
+        "doc_id", (fold(5) == 0).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages")
