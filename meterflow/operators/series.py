@@ -1,9 +1,9 @@
 """Per-site time series: next readings, gap filling, resampling and runs.
 
-Order-dependent steps over raw lines go through :mod:`meterflow.operators.sequences`,
-which splits each site's sequence into days so that a site with a very large
-share of the readings is still spread over many tasks.  Clean readings hold one row per
-site and time, some 105,000 a year at most, so a plain window per site does.  Generated slots are
+Raw lines are never gathered by site, as one may hold a very large share of them.  Steps in
+time order work on one row per site and time, some 105,000 a year at most, for which a plain
+window per site does; steps in file order go through :mod:`meterflow.operators.sequences`,
+which splits each site's lines into blocks.  Generated slots are
 made per reading (``sequence`` + ``explode``), so their work is spread the
 same way.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.timestamps import epoch_seconds, from_epoch_seconds
 from meterflow.operators.readings import with_site_step
-from meterflow.operators.sequences import chunked_next, chunked_running, line_block
+from meterflow.operators.sequences import chunked_running, line_block
 
 
 def _in_time_order() -> WindowSpec:
@@ -34,14 +34,26 @@ def _slots_before(diff_seconds: Column, step_minutes: Column) -> Column:
     return F.ceil(diff_seconds / (step_minutes * 60)) - 1
 
 
-def _with_next(timed: DataFrame, resolved: DataFrame, order: list[str]) -> DataFrame:
-    """Each row with its site's next one (``_next``) and metering ``step``.
+def _later_times(timed: DataFrame) -> DataFrame:
+    """Each site's different times, with the next one (``_later``)."""
+    return (timed.select("nmi_id", "aest_time").distinct()
+            .withColumn("_later", F.lead("aest_time").over(_in_time_order())))
 
-    The step joins last: rows are then spread by site and day, and a site with very many
+
+def _with_next(timed: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Each row with the time of its site's next row (``_next_time``) and metering ``step``.
+
+    Rows are ordered only among those of their own site and time, of which all but the last are followed by
+    an equal time; the last takes the site's next time from a table with one row per time.
+    The step joins last: rows are then spread by site and time, and a site with very many
     readings is not gathered in one place for the registry.
     """
-    df = timed.withColumn("_day", F.to_date("aest_time"))
-    return with_site_step(chunked_next(df, ["nmi_id"], "_day", order, []), resolved)
+    same_time = (Window.partitionBy("nmi_id", "aest_time")
+                 .orderBy(F.desc("source_file_name"), F.desc("line_no")))
+    is_last = F.row_number().over(same_time) == 1
+    rows = (timed.withColumn("_is_last", is_last).join(_later_times(timed), ["nmi_id", "aest_time"])
+            .withColumn("_next_time", F.when(F.col("_is_last"), F.col("_later")).otherwise(F.col("aest_time"))))
+    return with_site_step(rows, resolved)
 
 
 def next_reading_time(timed: DataFrame, resolved: DataFrame) -> DataFrame:
@@ -50,11 +62,9 @@ def next_reading_time(timed: DataFrame, resolved: DataFrame) -> DataFrame:
     Order within a site: time, then file name, then line number; equal times
     give an equal next time.
     """
-    nxt = _with_next(timed, resolved, ["aest_time", "source_file_name", "line_no"])
-    next_time = F.coalesce(F.col("_next.aest_time"),
-                           F.col("aest_time") + _step_interval(F.col("step")))
-    return nxt.select("source_file_name", "line_no", "nmi_id", "aest_time",
-                      next_time.alias("next_time"))
+    next_time = F.coalesce("_next_time", F.col("aest_time") + _step_interval(F.col("step")))
+    return _with_next(timed, resolved).select("source_file_name", "line_no", "nmi_id", "aest_time",
+                                              next_time.alias("next_time"))
 
 
 def forward_fill(rows: DataFrame) -> DataFrame:
@@ -78,9 +88,9 @@ def gap_fill(timed: DataFrame, resolved: DataFrame) -> DataFrame:
     Both come from one ``explode`` of ``k = 0 .. k_max`` per row, ``k = 0``
     being the reading itself, so the next-row step runs once.
     """
-    nxt = _with_next(timed, resolved, ["aest_time", "source_file_name", "line_no"])
+    nxt = _with_next(timed, resolved)
     base = ["nmi_id", "source_file_name", "line_no", "aest_time", "quantity_kwh"]
-    diff = epoch_seconds("_next.aest_time") - epoch_seconds("aest_time")
+    diff = epoch_seconds("_next_time") - epoch_seconds("aest_time")
     k_max = F.coalesce(F.greatest(_slots_before(diff, F.col("step")), F.lit(0)), F.lit(0))
     ks = nxt.select(*base, "step", F.explode(F.sequence(F.lit(0), k_max.cast("int"))).alias("k"))
     k = F.col("k")
@@ -95,9 +105,8 @@ def slot_sequence(timed: DataFrame, resolved: DataFrame) -> DataFrame:
     The last time of a site covers one step.  Slots are the time itself and
     every further step before the next time.
     """
-    nxt = _with_next(timed.select("nmi_id", "aest_time").distinct(), resolved, ["aest_time"])
-    next_time = F.coalesce(F.col("_next.aest_time"),
-                           F.col("aest_time") + _step_interval(F.col("step")))
+    nxt = with_site_step(_later_times(timed), resolved)
+    next_time = F.coalesce("_later", F.col("aest_time") + _step_interval(F.col("step")))
     diff = epoch_seconds(next_time) - epoch_seconds("aest_time")
     k_max = F.greatest(_slots_before(diff, F.col("step")), F.lit(0)).cast("int")
     slots = F.transform(F.sequence(F.lit(0), k_max),
