@@ -24,6 +24,15 @@ def text_rows(df: DataFrame, *columns: str | Column, text: str = "text") -> Data
     return df.select(*columns, F.col(text).cast("binary").alias("text"))
 
 
+def numbered(df: DataFrame, key: str) -> DataFrame:
+    """``df`` with a number for each row as ``key``, whose own values go to ``own_key``.
+
+    For operators that need unique ids, where rows may be repeated or have none.  ``df`` must be
+    a stored table: its rows then get the same numbers whenever they are read.
+    """
+    return df.withColumn("own_key", F.col(key)).withColumn(key, F.monotonically_increasing_id())
+
+
 def map_rows(df: DataFrame, rows: Callable[[list], Iterator[tuple] | list[tuple]],
              schema: str) -> DataFrame:
     """``rows`` applied to each Arrow batch's columns (as Python lists).

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.llm.batches import numbered
 from meterflow.llm.decontamination import benchmark_hits
 from meterflow.llm.language_id import identify, train
 from meterflow.llm.line_dedup import drop_repeated_lines
@@ -23,8 +24,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def fold(folds: int) -> Column:
-    """A document's fold: its doc_id as text, hashed by CRC-32."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+    """A document's fold: its doc_id as text (none counts as empty), hashed by CRC-32."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % folds
 
 
 def text_sha256(text: str) -> Column:
@@ -76,35 +77,49 @@ def token_ids(spark: SparkSession, data_dir: str, model_file: str | None = None)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word-frequency and byte-context scores of every document, learned from six folds of seven."""
+    """Word-frequency and byte-context scores of every document, learned from six folds of seven.
+
+    Each row comes out once, also if its doc_id is null or repeated.
+    """
     docs = read_table(spark, data_dir, "documents")
-    training = docs.where(fold(7) != 2)
-    return (unigram_scores(docs, training)
-            .join(ppm.model_scores(docs, training), "doc_id")
+    training, rows = docs.where(fold(7) != 2), numbered(docs.select("doc_id", "text"), "doc_id")
+    return (unigram_scores(rows, training)
+            .join(ppm.model_scores(rows, training), "doc_id").join(rows.select("doc_id", "own_key"), "doc_id")
+            .drop("doc_id").withColumnRenamed("own_key", "doc_id")
             .select("doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known",
                     "train_tokens", "base_score", "score"))
 
 
+#: Pages that the archives' compression dictionary is made from, and the bytes used of each.
+SAMPLE_PAGES, SAMPLE_BYTES = 200, 1 << 16
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page as read back from WARC archives in which equal payloads are stored once."""
-    pages = read_table(spark, data_dir, "pages").select(
-        "page_id", "url", F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"))
-    digests = pages.select("page_id", F.sha1("payload").alias("digest"))
-    newest = (digests.groupBy("digest").agg(F.max("page_id").alias("newest"), F.count("*").alias("n"))
+    """Every page as read back from WARC archives in which equal payloads are stored once.
+
+    Each row has a record of its own, named by its number and page_id, so pages without an id
+    and repeated ones come back as they are.  Of equal payloads that with the largest page_id is stored.
+    """
+    pages = numbered(read_table(spark, data_dir, "pages"), "page_id").select(
+        F.col("page_id").alias("row"), F.col("own_key").alias("page_id"), "url",
+        F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"))
+    digests = pages.select("row", "page_id", F.sha1("payload").alias("digest"))
+    newest = (digests.groupBy("digest")
+              .agg(F.max(F.struct("page_id", "row")).alias("newest"), F.count("*").alias("n"))
               .where("n > 1").select("digest", "newest"))
-    revisits = (digests.join(newest, "digest").where("page_id <> newest")
-                .select("page_id", "newest"))
-    name = lambda column: F.concat(F.lit("urn:page:"), column)
-    records = pages.join(revisits, "page_id", "left").select(
-        name(F.col("page_id")).alias("record_id"), F.col("url").alias("uri"), "payload",
-        name(F.col("newest")).alias("refers_to"))
-    samples = [bytes(r.payload) for r in pages.select("payload").limit(200).collect()]
+    revisits = digests.join(newest, "digest").where("row <> newest.row").select("row", "newest")
+    name = lambda row, page_id: F.concat_ws(":", F.lit("urn:page"), row, page_id)
+    records = pages.join(revisits, "row", "left").select(
+        name(F.col("row"), F.col("page_id")).alias("record_id"), F.col("url").alias("uri"), "payload",
+        F.when(F.col("newest").isNotNull(), name(F.col("newest.row"), F.col("newest.page_id"))).alias("refers_to"))
+    samples = (pages.select(F.xxhash64("page_id", "row").alias("order"), F.substring("payload", 1, SAMPLE_BYTES).alias("start"))
+               .orderBy("order").limit(SAMPLE_PAGES).collect())
     path = f"{new_run_dir(spark, 'warc')}/archives"
-    write_archives(records, path, train_dictionary(samples))
-    number = lambda column: F.substring_index(column, ":", -1).cast("long")
+    write_archives(records, path, train_dictionary([bytes(r.start) for r in samples]))
+    page_id = lambda record: F.try_element_at(F.split(record, ":"), F.lit(4)).cast("long")
     return read_archives(spark, path).select(
-        number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
-        number("refers_to").alias("refers_to"), "error")
+        page_id("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        page_id("refers_to").alias("refers_to"), "error")
 
 
 #: Hosts with paths that are always blocked or allowed; the longest that fits decides.

@@ -31,3 +31,16 @@ def test_documents_without_language_labels_stay(spark, make_docs):
         "lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.known_language(spark, docs, "")
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
+def test_rows_without_an_id_are_judged_like_others(spark, make_docs, scratch_dir):
+    rows = [(None, "tor mun kel dra gor pli"), (None, "12 ..."), (5, "one two three four five six"),
+            (5, "one two three four five six"), (None, "one two three four five seven eight")]
+    make_docs(rows).write.parquet(f"{scratch_dir}/docs")
+    docs = spark.read.parquet(f"{scratch_dir}/docs")
+    letters = corpus_pipeline.known_language(spark, docs, "")
+    assert sorted(map(str, (r.doc_id for r in letters.collect()))) == ["5", "5", "None", "None"]
+    assert corpus_pipeline.without_shared_lines(spark, docs, "").count() == 5
+    single = corpus_pipeline.one_of_each(spark, docs, "")
+    assert single.columns == docs.columns
+    assert sorted(map(str, (r.doc_id for r in single.collect()))) == ["5", "None", "None", "None"]
