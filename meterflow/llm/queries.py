@@ -90,7 +90,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
                     "train_tokens", "base_score", "score"))
 
 
-#: Pages that the archives' compression dictionary is made from, and the bytes used of each.
+#: About so many pages make the archives' compression dictionary (less than twice), and the bytes used of each.
 SAMPLE_PAGES, SAMPLE_BYTES = 200, 1 << 16
 
 
@@ -112,8 +112,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     records = pages.join(revisits, "row", "left").select(
         name(F.col("row"), F.col("page_id")).alias("record_id"), F.col("url").alias("uri"), "payload",
         F.when(F.col("newest").isNotNull(), name(F.col("newest.row"), F.col("newest.page_id"))).alias("refers_to"))
-    samples = (pages.select(F.xxhash64("page_id", "row").alias("order"), F.substring("payload", 1, SAMPLE_BYTES).alias("start"))
-               .orderBy("order").limit(SAMPLE_PAGES).collect())
+    one_in = max(1, pages.count() // SAMPLE_PAGES)
+    samples = (pages.where(F.pmod(F.xxhash64("page_id", "row"), F.lit(one_in)) == 0)
+               .select(F.substring("payload", 1, SAMPLE_BYTES).alias("start")).collect())
     path = f"{new_run_dir(spark, 'warc')}/archives"
     write_archives(records, path, train_dictionary([bytes(r.start) for r in samples]))
     page_id = lambda record: F.try_element_at(F.split(record, ":"), F.lit(4)).cast("long")
