@@ -223,6 +223,12 @@ def half_hourly_aligned(clean_step: DataFrame) -> DataFrame:
                     (F.col("readings") == expected).alias("complete"))
 
 
+def half_hourly_energy(readings: DataFrame) -> DataFrame:
+    """Energy per site and half hour."""
+    slot = from_epoch_seconds(F.floor(epoch_seconds("aest_time") / 1800) * 1800)
+    return readings.groupBy("nmi_id", slot.alias("slot_start")).agg(F.sum("kwh").alias("energy_kwh"))
+
+
 def off_grid_readings(clean_step: DataFrame) -> DataFrame:
     """Readings whose time is not on the site's metering grid."""
     # An interval below a minute cannot be told apart at whole minutes.

@@ -1,11 +1,14 @@
-"""Reports on recurring patterns of sites: clocks, trends and seasons, and typical demand."""
+"""Reports on recurring patterns of sites: clocks, seasons, typical demand and weeks, and what follows from them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.operators import clocks, demand_summaries, seasons
+from meterflow.operators import clocks, demand_summaries, forecasts, seasons, weeks
+from meterflow.operators import energy as E
+from meterflow.operators import readings as R
+from meterflow.operators import series as S
 from meterflow.plans import common
 from meterflow.plans.energy_reports import HALF_HOURLY_SQL, daily_energy_per_site, half_hourly_aligned_series
 from meterflow.sources.storage import materialized, new_run_dir
@@ -46,3 +49,17 @@ def stored_demand_quantiles(spark: SparkSession, data_dir: str, path: str | None
     stored = spark.read.parquet(path).withColumn("quarter", F.to_date(F.trunc("month", "quarter")))
     return demand_summaries.estimated_quantiles(demand_summaries.combined(stored, ["State", "quarter"]),
                                                 {"p50_kw": 0.5, "p90_kw": 0.9, "p99_kw": 0.99})
+
+
+def repeated_and_unusual_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's most repeated and most unusual week of load; spikes are left out and gaps filled."""
+    readings = (E.scored_readings(common.clean(spark, data_dir))
+                .where(~F.col("is_outlier") | (F.col("kwh") <= F.col("m"))))
+    filled = S.interpolate_gaps_linear(R.with_site_step(readings, common.resolved(spark, data_dir)))
+    return weeks.telling_weeks(E.half_hourly_energy(filled.withColumnRenamed("slot_time", "aest_time")))
+
+
+def reconciled_energy_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next week's daily energy of every site and state, and that of a held-out week to judge it by."""
+    daily = R.with_site_state(daily_energy_per_site(spark, data_dir), common.resolved(spark, data_dir))
+    return forecasts.weekly_forecasts(daily.where("State is not null"))

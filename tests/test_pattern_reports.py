@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from meterflow.operators.clocks import clock_shifts
 from meterflow.operators.demand_summaries import combined, estimated_quantiles, summarise_demand
+from meterflow.operators.forecasts import weekly_forecasts
 from meterflow.operators.seasons import decompose, trend_and_season
+from meterflow.operators.weeks import repeated_and_unusual, telling_weeks
 from meterflow.plans import common
 from meterflow.plans import pattern_reports as P
 
@@ -101,3 +103,76 @@ def test_summaries_combine_in_any_grouping(spark):
         row = estimated_quantiles(merged, QUANTILES).first()
         assert row.readings == 200_000
         assert_ranks(np.arange(200_000.0), row)
+
+
+def test_weeks_equal_a_comparison_of_all_pairs():
+    draw = random.Random(3)
+    for _ in range(200):
+        m = draw.choice([3, 4])
+        values = np.array([draw.choice([0.0, 0, 1, 2, 5, np.nan if draw.random() < 0.2 else 3])
+                           for _ in range(draw.randrange(1, 30))])
+        shapes = {}
+        for i in range(len(values) - m + 1):
+            part = values[i:i + m]
+            if not np.isnan(part).any():
+                shapes[i] = (part - part.mean()) / part.std() if part.std() >= 1e-6 else 0 * part
+        matches = {i: min((round(np.sum((a - b) ** 2), 6), j) for j, b in shapes.items() if abs(i - j) >= m)
+                   for i, a in shapes.items() if any(abs(i - j) >= m for j in shapes)}
+        want = []
+        if matches:
+            low = min(matches, key=lambda i: (matches[i][0], i))
+            high = min(matches, key=lambda i: (-matches[i][0], i))
+            want = [("repeated", low, matches[low][1]), ("unusual", high, matches[high][1])]
+        found = repeated_and_unusual(values, m) if not np.isnan(values).all() else []
+        assert [f[:3] for f in found] == want, (values, m)
+        assert all(f[3] ** 2 == pytest.approx(matches[f[1]][0], abs=2e-6) for f in found)
+
+
+def test_planted_weeks_are_found(spark):
+    draw = np.random.default_rng(5)
+    load = 5 + 3 * np.sin(np.arange(336 * 8) * np.pi / 24) + draw.normal(0, 0.4, 336 * 8)
+    load[1500:1836] = load[100:436] * 2 + 1  # the same shape at another level
+    load[2200:2400] = 5 + draw.normal(0, 3, 200)
+    start = dt.datetime(2024, 1, 3)
+    when = lambda slot: start + dt.timedelta(minutes=30 * slot)
+    rows = [("a", when(i), float(v)) for i, v in enumerate(load)] + [("short", when(i), 1.0) for i in range(671)]
+    found = telling_weeks(spark.createDataFrame(rows, "nmi_id string, slot_start timestamp_ntz, energy_kwh double"))
+    repeated, unusual = found.orderBy("kind").collect()
+    assert (repeated.week_start, repeated.match_start) == (when(100), when(1500))
+    assert repeated.distance == pytest.approx(0, abs=1e-6)
+    assert when(2200 - 140) < unusual.week_start < when(2200 + 10)
+
+
+def test_weeks_of_given_readings(spark, odd):
+    rows = P.repeated_and_unusual_weeks(spark, odd).collect()
+    assert len({(r.nmi_id, r.kind) for r in rows}) == len(rows) > 0
+    assert all(abs(r.match_start - r.week_start) >= dt.timedelta(7) for r in rows)
+
+
+def test_forecasts_add_up_and_beat_the_week_before(spark, sf001):
+    rows = P.reconciled_energy_forecast(spark, sf001).toPandas()
+    assert rows["forecast_kwh"].notna().all() and not rows.duplicated(["State", "nmi_id", "forecast_date"]).any()
+    sites, states = rows[rows["nmi_id"].notna()], rows[rows["nmi_id"].isna()]
+    both = sites.groupby(["State", "forecast_date"])["forecast_kwh"].sum().reset_index().merge(
+        states, on=["State", "forecast_date"])
+    assert len(both) == len(states) and np.allclose(both["forecast_kwh_x"], both["forecast_kwh_y"])
+    daily = P.daily_energy_per_site(spark, sf001).toPandas()
+    daily["forecast_date"] = daily["reading_date"] + dt.timedelta(7)
+    judged = sites[sites["week"] == "held_out"].merge(daily, on=["nmi_id", "forecast_date"]).dropna(subset="actual_kwh")
+    error = (judged["forecast_kwh"] - judged["actual_kwh"]).abs().median()
+    naive = (judged["energy_kwh"] - judged["actual_kwh"]).abs().median()
+    print("median error", error, "week before", naive, len(judged))
+    assert error <= naive
+
+
+def test_forecasts_use_earlier_days_of_active_sites_only(spark):
+    day = lambda n: dt.date(2024, 1, 1) + dt.timedelta(n)
+    rows = [("X", "a", day(n), 10.0 + n % 7) for n in range(28)] + [("X", "b", day(20), 5.0), ("X", "new", day(27), 9.0),
+                                                                    ("X", "gone", day(1), 7.0)]
+    table = spark.createDataFrame(rows, "State string, nmi_id string, reading_date date, energy_kwh double")
+    found = {(r.nmi_id, r.forecast_date): (r.week, r.forecast_kwh, r.actual_kwh) for r in weekly_forecasts(table).collect()}
+    assert {key[0] for key in found} == {"a", "b", "new", None} and len(found) == 14 + 7 + 7 + 14
+    assert found["a", day(21)] == ("held_out", 10, 10) and found["a", day(34)] == ("next", 16, None)
+    assert found["b", day(22)] == ("held_out", 5, None) and found["new", day(30)] == ("next", 9, None)
+    assert found[None, day(22)] == ("held_out", 16, 11)
+    assert weekly_forecasts(table.limit(0)).count() == 0
