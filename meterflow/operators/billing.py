@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterflow.operators.readings import with_site_step
-from meterflow.sources.monthly import new_run, newest, read_runs, store_months
+from meterflow.sources.monthly import finish_run, new_run, newest, read_runs, store_months
 from meterflow.sources.schemas import BILLS
 from meterflow.sources.storage import materialized
 
@@ -157,15 +157,17 @@ def store_bills(bills: DataFrame, path: str) -> None:
     """Store billed months under ``<path>/billed`` and held ones under ``<path>/held``.
 
     Both are partitioned by month.  A month billed again supersedes its earlier bills,
-    also those that changed between billed and held; other months stay as they are.
+    also those that changed between billed and held; other months stay as they are.  The
+    new bills count once both parts are stored.
     """
     bills = materialized(bills, "monthly_bills")
     run = new_run()
     for status in ("billed", "held"):
         store_months(bills.where(F.col("status") == status), f"{path}/{status}", run)
+    finish_run(bills.sparkSession, f"{path}/runs", run)
 
 
 def current_bills(spark: SparkSession, path: str) -> DataFrame:
     """The latest bill or hold of each site and month that :func:`store_bills` stored."""
-    runs = [read_runs(spark, f"{path}/{status}", BILLS) for status in ("billed", "held")]
+    runs = [read_runs(spark, f"{path}/{status}", BILLS, f"{path}/runs") for status in ("billed", "held")]
     return newest(runs[0].unionByName(runs[1]))

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from meterflow.functions.paths import site_id_from_path
 from meterflow.functions.units import canonical_kwh
 from meterflow.operators.readings import select_timed
-from meterflow.sources.monthly import new_run, newest, read_runs, store_months
+from meterflow.sources.monthly import finish_run, new_run, newest, read_runs, store_months
 
 MERGED_COLUMNS = ["nmi_id", "aest_time", "quantity_kwh", "source_file_name", "line_no"]
 
@@ -77,6 +77,10 @@ def published(merged: DataFrame) -> DataFrame:
     return merged.select(*MERGED_COLUMNS)
 
 
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    return newest(read_runs(spark, f"{path}/rows", STORED, f"{path}/runs"))
+
+
 def merge_into(spark: SparkSession, path: str, incoming: DataFrame) -> None:
     """Merge candidate rows into the table stored under ``path``, made on first use.
 
@@ -85,14 +89,16 @@ def merge_into(spark: SparkSession, path: str, incoming: DataFrame) -> None:
     """
     month = F.trunc("aest_time", "month").alias("month")
     touched = incoming.select(month).distinct()
-    current = newest(read_runs(spark, path, STORED)).join(touched, "month", "left_semi")
+    current = _stored(spark, path).join(touched, "month", "left_semi")
     merged = merge_latest(current.drop("month"), incoming)
-    store_months(merged.select("*", month), path, new_run())
+    run = new_run()
+    store_months(merged.select("*", month), f"{path}/rows", run)
+    finish_run(spark, f"{path}/runs", run)
 
 
 def current_readings(spark: SparkSession, path: str) -> DataFrame:
     """The current reading of each site and time in the table stored under ``path``."""
-    return published(newest(read_runs(spark, path, STORED)))
+    return published(_stored(spark, path))
 
 
 def monthly_revisions(rows: DataFrame) -> DataFrame:

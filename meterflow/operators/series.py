@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.timestamps import epoch_seconds, from_epoch_seconds
 from meterflow.operators.readings import with_site_step
 from meterflow.operators.sequences import chunked_running, line_block
+from meterflow.sources.storage import materialized
 
 
 def _in_time_order() -> WindowSpec:
@@ -71,9 +72,11 @@ def forward_fill(rows: DataFrame) -> DataFrame:
     """Fill NULL reading times with the site's last parsed time in file line order.
 
     Order within a site: file name, then line number.  Leading NULLs stay
-    NULL.  Filling twice changes nothing.
+    NULL.  Filling twice changes nothing.  The rows are stored once, as each block's last time is found apart
+    from the blocks' own rows.
     """
-    df = rows.withColumn("_chunk", F.struct("source_file_name", line_block().alias("b")))
+    df = materialized(rows.withColumn("_chunk", F.struct("source_file_name", line_block().alias("b"))),
+                      "forward_fill")
     filled = chunked_running(df, ["nmi_id"], "_chunk", ["source_file_name", "line_no"],
                              "aest_time", "last", "filled_time")
     return filled.select("source_file_name", "line_no", "nmi_id", "aest_time", "filled_time")

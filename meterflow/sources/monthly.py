@@ -1,8 +1,9 @@
 """Tables stored by month, in which writing a month again supersedes it.
 
-Each write adds a folder ``month=<first day>/run=<number>`` with the whole month.
-Readers take every month from its newest run, so a rewritten month replaces its
-earlier content and no other month's, and nothing stored is ever removed.
+Each write adds a folder ``month=<first day>/run=<number>`` with the whole month.  Once all parts
+of a run are written, :func:`finish_run` notes it in a log.  Readers take every month from its newest
+run in that log, so a rewritten month replaces its earlier content and no other month's, a run
+that broke off changes nothing, and nothing stored is ever removed.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+RUN_LOG = "run long"
+
 
 def new_run() -> int:
     """A run number greater than those of earlier runs."""
@@ -25,16 +28,23 @@ def store_months(df: DataFrame, path: str, run: int) -> None:
      .partitionBy("month", "run").parquet(path))
 
 
-def read_runs(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All runs stored under ``path``, with their ``run``; none if nothing is stored yet.
+def finish_run(spark: SparkSession, log: str, run: int) -> None:
+    """Note in the table ``log`` that all parts of ``run`` are stored, which shows them to readers."""
+    spark.createDataFrame([(run,)], RUN_LOG).coalesce(1).write.mode("append").parquet(log)
+
+
+def read_runs(spark: SparkSession, path: str, schema: T.StructType, log: str) -> DataFrame:
+    """All finished runs stored under ``path``, with their ``run``; none if nothing is stored yet.
 
-    ``schema`` is that of the stored rows, ``month`` included.
+    ``schema`` is that of the stored rows, ``month`` included; ``log`` is the table of finished runs.
     """
     full = T.StructType([*schema.fields, T.StructField("run", T.LongType())])
-    # Makes the folder on first use; does nothing to one that exists.
+    # Makes the folders on first use; does nothing to those that exist.
     (spark.createDataFrame([], full).write.mode("ignore").partitionBy("month", "run")
      .parquet(path))
-    return spark.read.schema(full).parquet(path).select(*full.names)
+    spark.createDataFrame([], RUN_LOG).write.mode("ignore").parquet(log)
+    finished = spark.read.schema(RUN_LOG).parquet(log)
+    return spark.read.schema(full).parquet(path).join(finished, "run", "left_semi").select(*full.names)
 
 
 def newest(runs: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """Intermediate tables written under the shared folder."""
 
+import datetime as dt
 from urllib.parse import urlparse
 
 import pytest
 
-from meterflow.sources import files, storage
+from meterflow.operators import billing
+from meterflow.sources import files, monthly, storage
 
 
 def _local_path(uri: str) -> str:
@@ -38,3 +40,26 @@ def test_reading_files_of_every_format(spark, scratch_dir):
 def test_unknown_reading_format_is_refused(spark, scratch_dir):
     with pytest.raises(ValueError, match="avro"):
         files.read_reading_files(spark, scratch_dir, "avro")
+
+
+@pytest.mark.parametrize("times", [["2023-10-01 02:30:00", "2023-10-01 03:30:00"], ["01/10/2023 02:30:00"]])
+def test_inferred_files_keep_the_text_of_times(spark, scratch_dir, times):
+    # Sydney's clocks skip 02:30 on this day.
+    lines = spark.createDataFrame([(t, 1.5, "kWh") for t in times], files.READING_FILE)
+    lines.coalesce(1).write.option("header", True).csv(f"{scratch_dir}/csv")
+    found = files.csv_scan(spark, f"{scratch_dir}/csv")
+    assert dict(found.dtypes) == {"AESTTime": "string", "Quantity": "double", "Unit": "string"}
+    assert sorted(r.AESTTime for r in found.collect()) == sorted(times)
+
+
+def test_runs_that_broke_off_are_not_read(spark, scratch_dir):
+    january = dt.date(2024, 1, 1)
+    bills = lambda *sites: spark.createDataFrame(
+        [(s, january, status, 1.0, 0.0, None, None, None) for s, status in sites], billing.BILLS)
+    billing.store_bills(bills(("a", "billed"), ("b", "held")), scratch_dir)
+    # The next run stores its billed part only.
+    monthly.store_months(bills(("a", "billed"), ("b", "billed")), f"{scratch_dir}/billed", monthly.new_run())
+    current = lambda: sorted((r.nmi_id, r.status) for r in billing.current_bills(spark, scratch_dir).collect())
+    assert current() == [("a", "billed"), ("b", "held")]
+    billing.store_bills(bills(("a", "held"), ("b", "billed")), scratch_dir)
+    assert current() == [("a", "held"), ("b", "billed")]
