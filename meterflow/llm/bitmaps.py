@@ -1,7 +1,7 @@
 """Two Bloom filters over hashes: those seen at all, and those seen in two documents.
 
-A filter has a fixed number of bits, so it may be broadcast whatever the input's
-size.  When a corpus outgrows it, more hashes look repeated than are: callers
+A filter grows with the number of hashes expected, up to a size that may be broadcast whatever
+the input.  When a corpus outgrows that, more hashes look repeated than are: callers
 confirm them exactly, so results never depend on the size of the filter.
 """
 
@@ -15,6 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 SEGMENT_BYTES = 1 << 18
+# Bounds of a filter's size: the largest has 537 million bits.
+MIN_BYTES, MAX_BYTES = 1 << 23, 1 << 26
+
+
+def filter_bytes(expected: int) -> int:
+    """The size of a filter for that many hashes: a power of two with eight bits or more for each, within the bounds."""
+    return min(max(1 << max(expected - 1, 0).bit_length(), MIN_BYTES), MAX_BYTES)
 
 
 def _bits(hashes: np.ndarray, n_bytes: int) -> tuple[np.ndarray, np.ndarray]:
@@ -35,7 +42,7 @@ def add(bitmap: np.ndarray, hashes: np.ndarray) -> None:
 
 
 def seen_filters(df: DataFrame, hashes: Callable[..., list[np.ndarray]],
-                 n_bytes: int = 1 << 23) -> tuple[np.ndarray, np.ndarray]:
+                 n_bytes: int = MIN_BYTES) -> tuple[np.ndarray, np.ndarray]:
     """The filters ``once`` and ``twice`` over all rows of ``df``.
 
     ``hashes`` gets the columns of a batch as lists and returns one array of

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from meterflow.llm.batches import map_rows, text_rows
-from meterflow.llm.bitmaps import contains, seen_filters
+from meterflow.llm.bitmaps import contains, filter_bytes, seen_filters
 from meterflow.sources.storage import materialized
 
 
@@ -51,8 +51,10 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
     null and an empty one empty; both count as one line.
     """
     texts = text_rows(docs, "doc_id")
+    long_lines = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // max(min_chars, 1)
     _, twice = seen_filters(
-        texts.select("text"), lambda column: [_hashes(line_keys(t, min_chars)) for t in column])
+        texts.select("text"), lambda column: [_hashes(line_keys(t, min_chars)) for t in column],
+        filter_bytes(long_lines))
     repeated = docs.sparkSession.sparkContext.broadcast(twice)
 
     def suspects(ids: list, column: list):
