@@ -133,11 +133,23 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages")
     host, path = url_filter.url_parts(F.col("url"))
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
-    model = url_filter.train(urls, url_filter.word_shares(pages))
+    words = url_filter.page_words(pages)
+    shares = url_filter.word_shares(words)
+    model = url_filter.train(urls, url_filter.known_hosts(words, shares), shares)
     return url_filter.judge(urls, URL_RULES, model).select(
         "page_id", "host", "path", "rule", "verdict", "block_odds")
 
 
+def url_training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which hosts are known to be unwanted, by their pages' texts or by name.
+
+    One host of five is ``held_out``, to judge a classifier that learned from the others.
+    """
+    words = url_filter.page_words(read_table(spark, data_dir, "pages"))
+    held_out = F.crc32(F.col("host").cast("binary")) % 5 == 0
+    return url_filter.known_hosts(words, url_filter.word_shares(words)).withColumn("held_out", held_out)
+
+
 def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measurements of every document and whether the current policy keeps it.
 

@@ -2,6 +2,7 @@
 
 Names such as ``bestcasinobonus`` are split into words by the likeliest path
 through word frequencies (Viterbi); multinomial naive Bayes scores the words.
+It learns from hosts that are known to be unwanted by the texts of their pages or by name.
 """
 
 from __future__ import annotations
@@ -18,16 +19,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.llm.batches import map_rows, text_rows
+from meterflow.sources.storage import materialized
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Words that mark a host as unwanted when examples are labelled: gambling, adult
-#: content, sham pharmacies, advertising and spam.
+#: Words that mark a host as unwanted when examples are labelled, in its name or as a large
+#: part of its pages' texts: gambling, adult content, sham pharmacies, advertising and spam.
 UNWANTED = ("ads adserver adult bet bets betting bingo bonus casino cialis escort gambling hentai "
             "jackpot loan loans lottery malware nude payday phishing pharmacy pills poker popunder "
             "porn roulette sex slots spam tracker viagra warez xxx").split()
 #: A word of page texts is known from this share of all words on: 500,000 at most.
 LEAST_SHARE = 2e-6
 LONGEST_WORD = 24
+#: Unwanted words are at least this share of all words on the pages of an unwanted host.
+UNWANTED_SHARE = 0.02
+#: How many words of the average host each class is taken to have besides its own.
+PRIOR_WORDS = 20
 _MARKUP = re.compile(rb"(?s)<(script|style)\b.*?</\1>|<[^>]*>")
 _LETTERS = re.compile(rb"[a-z]+")
 _NAMES = re.compile("[a-z]+")
@@ -54,25 +60,47 @@ def rule_for(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return fitting
 
 
-def word_shares(pages: DataFrame) -> dict[str, float]:
-    """Frequent words of all pages' visible text (``html``), each with its share."""
+def page_words(pages: DataFrame, unwanted: list[str] = UNWANTED) -> DataFrame:
+    """The words of all pages' visible text (``html``), counted in one pass and stored.
+
+    Rows without ``host`` have each ``word`` and how often all pages have it (``n``).  Each host
+    has one row with ``n``, all words on its pages, and ``n_unwanted``, those of ``unwanted``.
+    """
+    marks = frozenset(word.encode() for word in unwanted)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: Counter = Counter()
         for batch in batches:
-            for html in batch.column(0).to_pylist():
-                words.update(_LETTERS.findall(_MARKUP.sub(b" ", html or b"").lower()))
+            sizes = []
+            for html in batch.column(1).to_pylist():
+                own = _LETTERS.findall(_MARKUP.sub(b" ", html or b"").lower())
+                sizes.append((len(own), sum(word in marks for word in own)))
+                words.update(own)
                 if len(words) > 500_000:
                     yield flush(words)
+            n, n_unwanted = zip(*sizes) if sizes else ((), ())
+            yield rows(batch.column(0), [None] * len(n), n, n_unwanted)
         yield flush(words)
 
+    def rows(host, word, n, n_unwanted) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(host, pa.string()), pa.array(word, pa.binary()).cast(pa.string()),
+             pa.array(n, pa.int64()), pa.array(n_unwanted, pa.int64())], ["host", "word", "n", "n_unwanted"])
+
     def flush(words: Counter) -> pa.RecordBatch:
-        rows = pa.RecordBatch.from_arrays([pa.array(list(words), pa.binary()).cast(pa.string()),
-                                           pa.array(words.values(), pa.int64())], ["word", "n"])
+        batch = rows([None] * len(words), list(words), words.values(), [0] * len(words))
         words.clear()
-        return rows
+        return batch
+
+    return materialized(
+        text_rows(pages, url_parts(F.col("url"))[0].alias("host"), text="html")
+        .mapInArrow(count, "host string, word string, n long, n_unwanted long")
+        .groupBy("host", "word").agg(F.sum("n").alias("n"), F.sum("n_unwanted").alias("n_unwanted")), "url_words")
 
-    counts = (text_rows(pages, text="html").mapInArrow(count, "word string, n long")
-              .groupBy("word").agg(F.sum("n").alias("n")))
+
+def word_shares(words: DataFrame) -> dict[str, float]:
+    """Frequent words of ``page_words``, each with its share."""
+    counts = words.where("host is null")
     total = counts.agg(F.sum("n")).first()[0] or 1
     often = counts.where((F.col("n") >= LEAST_SHARE * total) & (F.length("word") <= LONGEST_WORD))
     return {r.word: r.n / total for r in often.collect()}
@@ -113,38 +141,61 @@ class UrlModel:
     prior: float
 
 
-def train(urls: DataFrame, shares: dict[str, float], unwanted: list[str] = UNWANTED) -> UrlModel:
-    """Learn what unwanted hosts are called.
+def known_hosts(words: DataFrame, shares: dict[str, float], unwanted: list[str] = UNWANTED) -> DataFrame:
+    """Whether each host of ``page_words`` is unwanted (``block``), and why.
 
-    ``urls`` has ``host`` and ``path``.  A host with a word of ``unwanted`` is an
-    example to block, any other to allow; each host counts once, and each of its
-    words and those of its first path segments once, so a busy host weighs no more than others.
-    Words are kept if known or ``unwanted``, which bounds the model.
+    ``by_text`` is true where ``unwanted`` words are a large share of its pages' texts,
+    whatever it is called; ``by_name`` where one is in its name.
     """
-    shares = {**shares, **{word: max(shares.get(word, 0), 1e-5) for word in unwanted}}
-    shared = urls.sparkSession.sparkContext.broadcast(Segmenter(shares).cost)
+    shared = words.sparkSession.sparkContext.broadcast(_with(shares, unwanted))
     marks = frozenset(unwanted)
 
-    def examples(hosts: list, paths: list):
-        segmenter = Segmenter({})
-        segmenter.cost = shared.value
+    def named(hosts: list, by_text: list):
+        segmenter = Segmenter(shared.value)
+        for host, full in zip(hosts, by_text):
+            by_name = not marks.isdisjoint(segmenter.words(host))
+            yield host, full or by_name, full, by_name
+
+    full = (F.col("n_unwanted") >= F.greatest(F.lit(1.0), UNWANTED_SHARE * F.col("n"))).alias("by_text")
+    return map_rows(words.where("host is not null").select("host", full), named,
+                    "host string, block boolean, by_text boolean, by_name boolean")
+
+
+def _with(shares: dict[str, float], unwanted: list[str]) -> dict[str, float]:
+    return {**shares, **{word: max(shares.get(word, 0), 1e-5) for word in unwanted}}
+
+
+def train(urls: DataFrame, known: DataFrame, shares: dict[str, float],
+          unwanted: list[str] = UNWANTED) -> UrlModel:
+    """Learn what unwanted hosts are called.
+
+    ``urls`` has ``host`` and ``path``, ``known`` the hosts to learn from with ``block``.  Each
+    host counts once, and each of its words and those of its paths once, so a busy host weighs
+    no more than others.  A word that is as common on wanted hosts as on unwanted ones, such as
+    ``html`` or a language code, speaks for neither, however few the unwanted hosts are.
+    Words are kept if in ``shares`` or ``unwanted``, which bounds the model.
+    """
+    shares = _with(shares, unwanted)
+    shared = urls.sparkSession.sparkContext.broadcast(shares)
+
+    def words(hosts: list, paths: list):
+        segmenter = Segmenter(shared.value)
         for host, path in zip(hosts, paths):
-            words = segmenter.words(host)
-            block = not marks.isdisjoint(words)
-            for word in {*words, *segmenter.words(path)}:
+            for word in {*segmenter.words(host), *segmenter.words(path)}:
                 if word in shared.value:
-                    yield host, block, word
+                    yield host, word
 
     letters = F.regexp_replace(F.translate("path", UPPER, LOWER), "[^a-z]+", " ").alias("path")
-    seen = map_rows(urls.select("host", letters).distinct(), examples,
-                    "host string, block boolean, word string").distinct()
-    counts = seen.groupBy("word").agg(F.count_if("block").alias("block"),
-                                      F.count_if(~F.col("block")).alias("allow")).collect()
-    hosts = seen.groupBy("block").agg(F.count_distinct("host").alias("n")).collect()
-    of = {r.block: r.n for r in hosts}
-    size = len(counts) + 1
-    block, allow = sum(r.block for r in counts) + size, sum(r.allow for r in counts) + size
-    odds = {r.word: log((r.block + 1) / block) - log((r.allow + 1) / allow) for r in counts}
+    seen = map_rows(urls.select("host", letters).distinct(), words, "host string, word string").distinct()
+    counts = seen.join(known.select("host", "block"), "host").groupBy("word").agg(
+        F.count_if("block").alias("block"), F.count_if(~F.col("block")).alias("allow")).collect()
+    of = {r.block: r.n for r in known.groupBy("block").agg(F.count("*").alias("n")).collect()}
+    block, allow = sum(r.block for r in counts), sum(r.allow for r in counts)
+
+    def share(n: int, total: int, r) -> float:
+        return (n + PRIOR_WORDS * (r.block + r.allow) / (block + allow)) / (total + PRIOR_WORDS)
+
+    odds = {r.word: log(share(r.block, block, r)) - log(share(r.allow, allow, r)) for r in counts}
     return UrlModel(shares, odds, log((of.get(True, 0) + 1) / (of.get(False, 0) + 1)))
 
 

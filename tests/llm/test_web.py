@@ -32,15 +32,29 @@ def test_words_decide_where_no_rule_fits(spark):
     """Invented hosts; the last ones were not in training."""
     clean = [f"{a}{b}.example.com" for a in ("green", "river", "stone") for b in ("garden", "house", "bridge")]
     bad = ["casinogarden.example.com", "bestcasino.example.com", "pokerhouse.example.com", "bestpoker.example.com"]
-    shares = dict.fromkeys("green river stone garden house bridge best".split(), 0.1)
-    urls = spark.createDataFrame([(h, "/a/1") for h in clean * 3 + bad], "host string, path string")
-    model = url_filter.train(urls, shares)
+    plain, full = "green river stone garden house bridge best reels lucky html " * 5, "casino bonus now " * 9
+    pages = [(f"http://{h}/a/{i}.html", plain) for h in clean * 3 + bad for i in range(2)]
+    pages += [(f"http://{h}.example.com/", full) for h in ("luckyreels", "greenreels", "reelshouse")]
+    pages = spark.createDataFrame(pages + [(None, None), ("http://empty.example.com", None)], "url string, html string")
+    words = url_filter.page_words(pages)
+    shares = url_filter.word_shares(words)
+    known = url_filter.known_hosts(words, shares)
+    by_text = {r.host for r in known.where("by_text").collect()}
+    assert by_text == {f"{h}.example.com" for h in ("luckyreels", "greenreels", "reelshouse")}
+    assert {r.host for r in known.where("block").collect()} == by_text | set(bad)
+    host, path = url_filter.url_parts(F.col("url"))
+    model = url_filter.train(pages.select(host.alias("host"), path.alias("path")), known, shares)
     assert url_filter.Segmenter(model.shares).split("bestcasinobridge") == ("best", "casino", "bridge")
-    new = [("bestcasinopoker.example.com", "/"), ("stonegreen.example.com", "/"), ("", ""), ("poker.net", "/")]
+    new = [("bestcasinopoker.example.com", "/"), ("bestcasinopoker.example.com", "/a/77.html"),
+           ("bestreels.example.com", "/a/1.html"), ("stonegreen.example.com", "/"), ("", ""), ("poker.net", "/")]
     got = url_filter.judge(spark.createDataFrame(new, "host string, path string"), RULES, model).collect()
-    assert [r.verdict for r in got] == ["block", "allow", "allow", "block"]
-    assert url_filter.word_shares(spark.createDataFrame(
-        [("<p>One two<script>three</script> one",), (None,)], "html string")) == pytest.approx({"one": 2 / 3, "two": 1 / 3})
+    assert [r.verdict for r in got] == ["block", "block", "block", "allow", "allow", "block"]
+
+
+def test_words_of_page_texts(spark):
+    words = url_filter.page_words(spark.createDataFrame(
+        [("http://a/", "<p>One two<script>three</script> one"), (None, None)], "url string, html string"))
+    assert url_filter.word_shares(words) == pytest.approx({"one": 2 / 3, "two": 1 / 3})
 
 
 def test_archives_round_trip(spark, scratch_dir):
