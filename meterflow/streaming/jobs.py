@@ -19,19 +19,23 @@ from meterflow.sources.schemas import METER_READINGS
 
 ENRICHED_COLUMNS = ["source_file_name", "line_no", "AESTTime", "nmi_id", "aest_time",
                     "quantity_kwh", "new_Unit", "hour", "Nmi", "State", "Interval"]
+#: Volume of files that a micro-batch takes when the caller sets no number of files.
+BATCH_BYTES = 256 << 20
 
 
 def reading_stream(spark: SparkSession, landing_dir: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed reading lines as a stream: one Parquet file per delivered reading file.
 
-    Files are taken oldest first (by modification time, i.e. arrival).
+    Files are taken oldest first (by modification time, i.e. arrival): ``max_files_per_trigger``
+    at a time, else about ``BATCH_BYTES``.  Every micro-batch has a fixed cost, so a backlog of many
+    small files is read in as few of them as its volume needs.
     """
     reader = (spark.readStream.schema(METER_READINGS).option("latestFirst", False)
               .option("maxFileAge", "36500d"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
+    limit = (("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger
+             else ("maxBytesPerTrigger", BATCH_BYTES))
+    return reader.option(*limit).parquet(landing_dir)
 
 
 def _run(writer, available_now: bool, stop_after_batches: int | None):
@@ -161,7 +165,8 @@ def site_freshness(updates: DataFrame) -> DataFrame:
 
 def daily_energy_watermark_stream(spark: SparkSession, landing_dir: str, output_path: str,
                                   state_path: str, checkpoint_path: str, delay_days: int = 2,
-                                  max_files_per_trigger: int | None = None) -> None:
+                                  max_files_per_trigger: int | None = None,
+                                  stop_after_batches: int | None = None) -> None:
     """Daily energy per site, emitted once the site's watermark closes the day.
 
     Each site has a watermark of its own, ``delay_days`` behind the latest reading in
@@ -216,7 +221,7 @@ def daily_energy_watermark_stream(spark: SparkSession, landing_dir: str, output_
          .write.mode("overwrite").parquet(f"{output_path}/batch={batch_id}"))
 
     writer = rows.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint_path)
-    _run(writer, True, None)
+    _run(writer, True, stop_after_batches)
 
 
 def daily_energy(spark: SparkSession, output_path: str) -> DataFrame:
