@@ -23,9 +23,10 @@ def site_profile_clusters(vectors: DataFrame, k: int = 4, seed: int = 11) -> Dat
     Each cluster is named from its centre's operating window: ``always_on``
     for a flat centre, ``night`` when its busy hours cross midnight or start
     at 18:00 or later, ``extended`` for 12 or more busy hours, else
-    ``business_hours``.
+    ``business_hours``.  Fitting reads the vectors several times, so they are
+    written once and read back rather than recomputed from the readings.
     """
-    unit = vectors.withColumn(
+    unit = materialized(vectors, "site_profile_clusters").withColumn(
         "features", array_to_vector(unit_elements("vec", "norm")))
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(unit)
     assigned = model.transform(unit).select("nmi_id", F.col("cluster").cast("int").alias("cluster"))

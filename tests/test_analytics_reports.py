@@ -137,3 +137,17 @@ def test_schedule_changes_brute_force(spark, odd):
             if prev[0] != cur[0]:
                 want.append((site, dt, cur[1], prev[0][0], prev[0][1], cur[0][0], cur[0][1], cur[2]))
     assert got == normalise(want)
+
+
+def test_clusters_compute_their_input_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def shape(site):
+        computed.add(1)
+        return [1.0 + (site + hour) % 5 for hour in range(24)]
+
+    vectors = spark.range(12).select(
+        F.col("id").cast("string").alias("nmi_id"), F.udf(shape, "array<double>")("id").alias("vec")).withColumn(
+        "norm", F.sqrt(F.aggregate("vec", F.lit(0.0), lambda total, v: total + v * v)))
+    assert M.site_profile_clusters(vectors).count() == 12
+    assert computed.value == 12
