@@ -20,7 +20,7 @@ from meterflow.sources.schemas import METER_READINGS
 ENRICHED_COLUMNS = ["source_file_name", "line_no", "AESTTime", "nmi_id", "aest_time",
                     "quantity_kwh", "new_Unit", "hour", "Nmi", "State", "Interval"]
 #: Volume of files that a micro-batch takes when the caller sets no number of files.
-BATCH_BYTES = 256 << 20
+BATCH_BYTES = 1 << 30
 
 
 def reading_stream(spark: SparkSession, landing_dir: str,
