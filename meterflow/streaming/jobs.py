@@ -193,6 +193,8 @@ def daily_energy_watermark_stream(spark: SparkSession, landing_dir: str, output_
     def update(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         old = f"{state_path}/batch={batch_id - 1}"
+        # Parsed once for the latest times and the readings, which are merged once for open and closed days.
+        batch = batch.persist()
         files = (batch.groupBy("nmi_id", "source_file_name", "arrived")
                  .agg(F.max("aest_time").alias("latest")))
         if batch_id:
@@ -200,7 +202,7 @@ def daily_energy_watermark_stream(spark: SparkSession, landing_dir: str, output_
             files = files.join(before, "nmi_id", "full")
         else:
             files = files.withColumn("known", F.lit(None).cast("timestamp_ntz"))
-        files = files.withColumn("seen", F.greatest("known", F.max("latest").over(earlier)))
+        files = files.withColumn("seen", F.greatest("known", F.max("latest").over(earlier))).persist()
         sites = files.groupBy("nmi_id").agg(F.greatest(F.max("known"), F.max("latest"))
                                             .alias("latest"))
         sites.write.mode("overwrite").parquet(f"{state_path}/batch={batch_id}/sites")
@@ -213,12 +215,14 @@ def daily_energy_watermark_stream(spark: SparkSession, landing_dir: str, output_
         current = session.read.parquet(f"{state_path}/batch={batch_id}/sites")
         readings = (kept.groupBy("nmi_id", "aest_time")
                     .agg(F.min_by("kwh", "order").alias("kwh"), F.min("order").alias("order"))
-                    .join(current, "nmi_id").withColumn("closed", day_end <= F.col("latest") - delay))
+                    .join(current, "nmi_id").withColumn("closed", day_end <= F.col("latest") - delay)).persist()
         (readings.where("NOT closed").drop("latest", "closed").write.mode("overwrite")
          .parquet(f"{state_path}/batch={batch_id}/readings"))
         (readings.where("closed").groupBy("nmi_id", F.to_date("aest_time").alias("reading_date"))
          .agg(F.sum("kwh").alias("energy_kwh"), F.count(F.lit(1)).alias("readings"))
          .write.mode("overwrite").parquet(f"{output_path}/batch={batch_id}"))
+        for stored in (readings, files, batch):
+            stored.unpersist()
 
     writer = rows.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint_path)
     _run(writer, True, stop_after_batches)
