@@ -194,6 +194,26 @@ def test_licenses_that_many_documents_repeat(make_docs):
     assert {r.doc_id: r.license for r in found} == family
 
 
+def test_licenses_learn_plain_text_from_every_document(make_docs, monkeypatch):
+    """Wording that one document of thousands has is an example too."""
+    rare = "person software files purpose fee conditions forms binary source products".split()
+    docs = make_docs([(i, f"her rights {rare[i]}" if i < len(rare) else "all is well") for i in range(8_000)])
+    learned = []
+    monkeypatch.setattr(licenses, "materialized", lambda plain, job: learned.append(plain.cache()) or learned[0])
+    licenses.train(docs)
+    assert learned[0].count() == len(rare) + 1
+
+
+def test_every_part_of_a_clause_may_be_a_notice(spark):
+    words = [clause.split() for family, own in licenses.CLAUSES.items() if family != "none" for clause in own]
+    parts = [(i, " ".join(w[k:k + n])) for i, w in enumerate(words) for n in (1, 3, 8, 15) for k in range(0, len(w), 2)]
+    clauses = licenses._clauses(spark)
+    wordings = F.array(*(F.array(*map(F.lit, pairs)) for _, pairs in clauses))
+    alike = licenses._paragraphs(spark.createDataFrame(parts, "doc_id long, text string")).where(
+        licenses._overlap(wordings) >= licenses.OVERLAP)
+    assert alike.count() > 100 and alike.where(~licenses._may_be_notice(clauses)).count() == 0
+
+
 def test_licenses_in_wording_of_no_template(make_docs):
     draw = random.Random(23)
     notices = {
