@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from meterflow.operators import weeks
 from meterflow.operators.clocks import clock_shifts
 from meterflow.operators.demand_summaries import combined, estimated_quantiles, summarise_demand
 from meterflow.operators.forecasts import weekly_forecasts
@@ -105,12 +106,24 @@ def test_summaries_combine_in_any_grouping(spark):
         assert_ranks(np.arange(200_000.0), row)
 
 
-def test_weeks_equal_a_comparison_of_all_pairs():
+def short_series(draw):
+    m = draw.choice([3, 4])
+    return m, np.array([draw.choice([0.0, 0, 1, 2, 5, np.nan if draw.random() < 0.2 else 3])
+                        for _ in range(draw.randrange(1, 30))])
+
+
+def series_with_days(draw):
+    m = draw.choice([14, 21, 30])
+    noise, gaps = draw.choice([0, 0.3, 3]), draw.choice([0, 0.01])
+    return m, np.array([np.nan if draw.random() < gaps else round(3 * np.sin(i * 14 * np.pi / m) + draw.gauss(0, noise), 3)
+                        for i in range(draw.randrange(m, 10 * m))])
+
+
+@pytest.mark.parametrize("series", [short_series, series_with_days])
+def test_weeks_equal_a_comparison_of_all_pairs(series):
     draw = random.Random(3)
     for _ in range(200):
-        m = draw.choice([3, 4])
-        values = np.array([draw.choice([0.0, 0, 1, 2, 5, np.nan if draw.random() < 0.2 else 3])
-                           for _ in range(draw.randrange(1, 30))])
+        m, values = series(draw)
         shapes = {}
         for i in range(len(values) - m + 1):
             part = values[i:i + m]
@@ -128,6 +141,17 @@ def test_weeks_equal_a_comparison_of_all_pairs():
         assert all(f[3] ** 2 == pytest.approx(matches[f[1]][0], abs=2e-6) for f in found)
 
 
+def test_most_pairs_of_weeks_are_ruled_out_unseen(monkeypatch):
+    draw, seen = np.random.default_rng(6), []
+    load = np.tile(np.repeat([1.0, 6, 2], [16, 20, 12]), 7 * 26) + draw.normal(0, 0.5, 336 * 26)
+    squared = weeks.Stretches.squared
+    monkeypatch.setattr(weeks.Stretches, "squared", lambda self, first, second, products:
+                        seen.append(products.size) or squared(self, first, second, products))
+    assert len(repeated_and_unusual(load, 336)) == 2
+    pairs = (len(load) - 671) * (len(load) - 670) / 2
+    assert 0 < sum(seen) < pairs / 5
+
+
 def test_planted_weeks_are_found(spark):
     draw = np.random.default_rng(5)
     load = 5 + 3 * np.sin(np.arange(336 * 8) * np.pi / 24) + draw.normal(0, 0.4, 336 * 8)
